@@ -41,18 +41,30 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def shared_base(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    The location comes from ``spark.checkpoint.dir``; callers that run
-    without one (tests, notebooks) must set it on the session first.
+    On a cluster the setting must be present. A local-mode session without
+    it (a laptop or a test) gets a fresh folder of its own, which is also
+    registered as the session's checkpoint directory.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if base:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(base)
+        return base
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    import tempfile
+    base = tempfile.mkdtemp(prefix="ledgerloom-")
+    spark.conf.set("spark.checkpoint.dir", base)
+    spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh, uniquely named folder under the shared checkpoint directory."""
+    return os.path.join(shared_base(spark).rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
