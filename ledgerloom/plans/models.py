@@ -224,7 +224,7 @@ def before_after_months(spark: SparkSession, root: str) -> DataFrame:
     return out.select("period", "before_total", "before_mean", "after_total", "after_mean")
 
 
-_SIDES_SQL = """
+_COHORT_SIDES_SQL = """
 s AS (SELECT user_profile_id, min(started_at) AS sub FROM licenses WHERE user_profile_id IS NOT NULL GROUP BY 1),
 e AS (
   SELECT e.user_profile_id, e.created_at, -e.amount AS spend, e.created_at >= s.sub AS after
@@ -239,7 +239,7 @@ def _half_even_sql(expr: str) -> str:
 
 
 BEFORE_AFTER_USERS_SQL = f"""
-WITH {_SIDES_SQL},
+WITH {_COHORT_SIDES_SQL},
 p AS (
   SELECT user_profile_id,
     sum(spend) FILTER (WHERE NOT after) AS bs, count(spend) FILTER (WHERE NOT after) AS bn,
