@@ -29,6 +29,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Elements that never have content or an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Start tags that end an open paragraph, as HTML parsers do.
+CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 "
+                     "h5 h6 header hr main menu nav ol p pre section table ul".split())
+# Elements ended by the start of a sibling of the same kind: (tag, tags it may end, boundary tags).
+IMPLIED_SIBLINGS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+                    "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
+                    "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 # Elements whose content is not document text.
 RAW_TEXT_TAGS = frozenset(("script", "style"))
 # Default CSS classes of listing names, listing addresses and the result pager.
@@ -61,6 +68,7 @@ class _ClassText(HTMLParser):
                 self.records[i][2].append(attrs["href"])
         if tag in VOID_TAGS:
             return
+        self._imply_end(tag)
         tokens = (attrs.get("class") or "").split()
         ids = []
         for c in self.classes:
@@ -69,6 +77,22 @@ class _ClassText(HTMLParser):
                 ids.append(len(self.records) - 1)
         self.stack.append((tag, ids))
 
+    def _close_last(self, names: set[str], boundary: set[str]) -> None:
+        for depth in range(len(self.stack) - 1, -1, -1):
+            name = self.stack[depth][0]
+            if name in boundary:
+                return
+            if name in names:
+                del self.stack[depth:]
+                return
+
+    def _imply_end(self, tag: str) -> None:
+        if tag in CLOSES_P:
+            self._close_last({"p"}, {"button", "table", "td", "th"})
+        if tag in IMPLIED_SIBLINGS:
+            names, boundary = IMPLIED_SIBLINGS[tag]
+            self._close_last(names, boundary)
+
     def handle_startendtag(self, tag, attrs):
         attrs = dict(attrs)
         if tag == "a" and attrs.get("href") is not None:

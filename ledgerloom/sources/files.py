@@ -52,6 +52,11 @@ def read_checked_lines(spark: SparkSession, path: str, fields: list[tuple[str, s
         txt = F.when(txt == "", F.lit(None)).otherwise(txt)
         if pattern:
             val = F.try_to_timestamp(txt, F.lit(pattern)).cast(typ)
+        elif typ.startswith("decimal("):
+            # Only text that fits the declared precision and scale exactly, no rounding.
+            prec, scale = (int(x) for x in typ[8:-1].split(","))
+            shape = rf"^[+-]?(\d{{1,{prec - scale}}}(\.\d{{0,{scale}}})?|\.\d{{1,{scale}}})$"
+            val = F.when(txt.rlike(shape), txt.try_cast(typ))
         else:
             val = txt.try_cast(typ)
         checks.append(txt.isNull() | val.isNotNull())
