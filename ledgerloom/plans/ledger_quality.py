@@ -191,3 +191,22 @@ SELECT id, company_id, CASE WHEN disable_at < TIMESTAMP '2023-06-01 00:00:00' TH
   disable_at, deleted_at
 FROM cards
 """
+
+
+def pending_card_expenses(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Card transactions with no ledger row yet, optionally only those of one month ('yyyy-MM')."""
+    t = Tables(spark, root)
+    booked = (t.expenses.where(F.col("source_type") == "CardExpense")
+              .select(F.col("source_id").alias("id")).where(F.col("id").isNotNull()))
+    ce = t.card_expenses.select("id", "card_id", "merchant_id", "created_at")
+    if month:
+        start = F.lit(f"{month}-01").cast("date")
+        ce = ce.where((F.col("created_at") >= start.cast("timestamp_ntz"))
+                      & (F.col("created_at") < F.add_months(start, 1).cast("timestamp_ntz")))
+    return ce.join(booked, "id", "left_anti")
+
+
+PENDING_CARD_EXPENSES_SQL = """
+SELECT id, card_id, merchant_id, created_at FROM card_expenses ce
+WHERE NOT EXISTS (SELECT 1 FROM expenses e WHERE e.source_type = 'CardExpense' AND e.source_id = ce.id)
+"""
