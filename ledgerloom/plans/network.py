@@ -166,7 +166,7 @@ def failure_causes(spark: SparkSession, root: str, categories=FUEL_CATEGORIES,
     reduced to distinct keys first, so the join cannot multiply messages.
     """
     t = Tables(spark, root)
-    seg = (t.merchants.where(F.coalesce(F.col("category_code").isin(list(categories)), F.lit(False)))
+    seg = (t.merchants.where(F.col("category_code").isin(list(categories)))
            .select(F.lower(F.trim("name")).alias("_key")).where(F.col("_key").isNotNull()).distinct())
     d = jsonfn.shred("data", ["merchant_name"])
     failed = (t.network_messages.where(is_failure())

@@ -54,9 +54,15 @@ DEFAULT_MERCHANT_ALIASES = (
 
 
 def _in(col: str, values) -> F.Column:
+    """Membership as a flag: NULL values are not members."""
     return F.coalesce(F.col(col).isin(list(values)), F.lit(False))
 
 
+def _isin(col: str, values) -> F.Column:
+    """Membership as a filter; a plain IN list is pushed down to the Parquet scan."""
+    return F.col(col).isin(list(values))
+
+
 # --------------------------------------------------------------------------
 # Market share and segment comparison
 # --------------------------------------------------------------------------
@@ -158,7 +164,7 @@ def spend_by_period(spark: SparkSession, root: str, grain: str = "month",
     """Standard measures per month or year, optionally split by one spine column."""
     s = card_spend(Tables(spark, root)).where(half_open("created_at", start, end))
     if categories is not None:
-        s = s.where(_in("category_code", categories))
+        s = s.where(_isin("category_code", categories))
     keys = [period_label("created_at", grain).alias("period")]
     if split:
         keys.append(F.col(split))
@@ -196,7 +202,7 @@ FROM spine GROUP BY 1
 def segment_reach(spark: SparkSession, root: str,
                   categories=PARKING_AND_TOLLS) -> DataFrame:
     """Distinct companies, cards and cardholders buying in a segment, per month."""
-    s = card_spend(Tables(spark, root)).where(_in("category_code", categories))
+    s = card_spend(Tables(spark, root)).where(_isin("category_code", categories))
     return (s.groupBy(period_label("created_at").alias("period"))
             .agg(F.count_distinct("company_id").alias("companies"),
                  F.count_distinct("card_id").alias("cards"),
@@ -227,7 +233,7 @@ def top_merchants(spark: SparkSession, root: str, aliases=DEFAULT_MERCHANT_ALIAS
     """Rank folded merchant names by card-spend volume; top k."""
     s = card_spend(Tables(spark, root)).where(F.col("merchant_name").isNotNull())
     if categories is not None:
-        s = s.where(_in("category_code", categories))
+        s = s.where(_isin("category_code", categories))
     agg = (s.groupBy(fold_merchant("merchant_name", aliases).alias("merchant"))
            .agg(F.round(F.sum("spend"), 2).cast("decimal(38,2)").alias("volume"),
                 F.count("spend").alias("count")))
@@ -266,7 +272,7 @@ def trailing_merchant_summary(spark: SparkSession, root: str, as_of: str = "2023
     s = card_spend(Tables(spark, root))
     s = s.where((F.col("created_at") >= start.cast("timestamp_ntz"))
                 & (F.col("created_at") < end.cast("timestamp_ntz"))
-                & _in("category_code", categories)
+                & _isin("category_code", categories)
                 & F.col("merchant_name").isNotNull()
                 & (F.trim("merchant_name") != ""))
     channel = F.when(F.col("pos") == 1, "Internet").otherwise("Physical")
@@ -379,7 +385,7 @@ FROM c GROUP BY 1
 def repeat_buyers(spark: SparkSession, root: str, categories=CAR_WASH) -> DataFrame:
     """Cards with more than one purchase in a segment, with the company name."""
     t = Tables(spark, root)
-    s = card_spend(t).where(_in("category_code", categories))
+    s = card_spend(t).where(_isin("category_code", categories))
     per_card = (s.groupBy("card_id")
                 .agg(F.count(F.lit(1)).alias("purchases"),
                      F.round(F.sum("spend"), 2).cast("decimal(38,2)").alias("volume"),
@@ -587,7 +593,7 @@ def audience_size(spark: SparkSession, root: str, spend_over: float = 100000,
     a = (up.where(F.col("deleted_at").isNull()).join(big, "company_id", "left_semi")
          .agg(F.count_distinct("user_id").alias("users"))
          .select(F.lit("company_spend_over").alias("rule"), "users"))
-    buyers = (card_spend(t).where(_in("category_code", categories))
+    buyers = (card_spend(t).where(_isin("category_code", categories))
               .select(F.col("user_profile_id").alias("id")).where(F.col("id").isNotNull()))
     b = (up.join(buyers, "id", "left_semi").agg(F.count_distinct("user_id").alias("users"))
          .select(F.lit("bought_in_categories").alias("rule"), "users"))
@@ -690,7 +696,7 @@ def largest_fleets(spark: SparkSession, root: str, license_type: int = 2,
     lic = t.licenses.where(F.col("type") == license_type).select(F.col("id").alias("license_id")).distinct()
     fleet = (t.cards.where(F.col("deleted_at").isNull())
              .join(lic, "license_id", "left_semi").select("id", "company_id"))
-    seg = (card_spend(t).where(_in("category_code", categories))
+    seg = (card_spend(t).where(_isin("category_code", categories))
            .join(fleet.select(F.col("id").alias("card_id")), "card_id", "left_semi")
            .select("company_id").distinct())
     per_company = fleet.groupBy("company_id").agg(F.count_distinct("id").alias("fleet_cards"))

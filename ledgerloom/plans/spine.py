@@ -41,13 +41,20 @@ def card_transactions(t: Tables) -> DataFrame:
 
 
 def card_spend(t: Tables) -> DataFrame:
-    """The spend spine with merchant attributes and ``spend = -amount``."""
+    """The spend spine with merchant attributes and ``spend = -amount``.
+
+    Card transactions meet merchants first, so predicates on merchant
+    columns (segments) shrink that side before it meets the ledger.
+    """
     m = t.merchants.select(
         F.col("id").alias("m_id"), F.col("name").alias("merchant_name"),
         F.col("country").alias("merchant_country"), "category_code", "pos")
-    s = card_transactions(t)
-    s = s.join(m, s.merchant_id == m.m_id, "inner")
-    return s.withColumn("spend", -F.col("amount"))
+    ce = t.card_expenses.select(
+        F.col("id").alias("card_expense_id"), "card_id", "merchant_id",
+        F.col("created_at").alias("authorised_at"))
+    cem = ce.join(m, ce.merchant_id == m.m_id, "inner")
+    e = t.expenses.where(F.col("source_type") == CARD_EXPENSE)
+    return e.join(cem, e.source_id == cem.card_expense_id, "inner").withColumn("spend", -F.col("amount"))
 
 
 @dataclass(frozen=True)
@@ -68,8 +75,7 @@ class Segment:
     def condition(self) -> Column:
         cond = half_open("created_at", self.start, self.end)
         if self.categories is not None:
-            cond = cond & F.coalesce(
-                F.col("category_code").isin(list(self.categories)), F.lit(False))
+            cond = cond & F.col("category_code").isin(list(self.categories))
         name = F.lower(F.col("merchant_name"))
         if self.name_patterns is not None:
             cond = cond & contains_any(name, self.name_patterns)

@@ -21,16 +21,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, root).expenses`` reads expenses.parquet."""
+    """Lazy accessor: ``Tables(spark, root).expenses`` reads expenses.parquet.
+
+    Each table is opened once per accessor, so its files are listed once
+    per job however many times the job reads it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.root, name)
+        return self._opened[name]
