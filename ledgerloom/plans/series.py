@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.timefn import month_start, units_between_boundaries
 from ledgerloom.operators.windows import lag_difference, previous_values
+from ledgerloom.session import reuse
 from ledgerloom.sources.tables import Tables
 
 REFUEL_KEY = ["vehicle_id", "created_at", "vehicle_kilometers", "vehicle_fuel_volume", "amount"]
@@ -20,10 +21,10 @@ def transaction_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Minute boundaries between consecutive card transactions platform-wide."""
     ce = Tables(spark, root).card_expenses.select("id", "created_at")
     p = previous_values(ce, [], ["created_at", "id"], ["created_at"])
-    gaps = p.select("id", "created_at",
-                    units_between_boundaries("minute", "prev_created_at", "created_at").alias("gap_minutes"))
-    largest = gaps.agg(F.max("gap_minutes")).scalar()
-    return gaps.withColumn("is_largest", F.coalesce(F.col("gap_minutes") == largest, F.lit(False)))
+    gaps = reuse(p.select("id", "created_at",
+                          units_between_boundaries("minute", "prev_created_at", "created_at").alias("gap_minutes")))
+    largest = gaps.agg(F.max("gap_minutes")).first()[0]
+    return gaps.withColumn("is_largest", F.coalesce(F.col("gap_minutes") == F.lit(largest), F.lit(False)))
 
 
 TRANSACTION_GAPS_SQL = """

@@ -3,9 +3,11 @@
 Everything is an aggregation with partial results per task. Exact
 quantiles use Spark's ``percentile``, whose partial state is a map from
 distinct value to count, so memory follows the number of distinct
-amounts, not the number of rows. Values that must be shared across rows
-(global minimum and maximum, per-group bandwidths) are scalar subqueries
-or per-group aggregates joined back, never values collected by hand.
+amounts, not the number of rows. Values shared across all rows (global
+minimum and maximum, fitted means and deviations) come from one
+aggregation each, so only those few numbers reach the driver; per-group
+values (bandwidths, quartiles) are aggregates joined back by group. Inputs
+read by several passes are checkpointed once to the shared folder.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.series import fuel_log
 from ledgerloom.plans.spine import card_spend
+from ledgerloom.session import reuse
 from ledgerloom.sources.tables import Tables
 
 LEDGER_MEASURES = ("amount", "vehicle_kilometers", "vehicle_fuel_volume")
@@ -158,10 +161,19 @@ def _channel_values(t: Tables) -> DataFrame:
                     (-F.col("amount")).cast("double").alias("x"))
 
 
+def _bounds(values: DataFrame, value: str):
+    """Overall minimum and maximum in one aggregation (two numbers reach the driver)."""
+    r = values.agg(F.min(value), F.max(value)).first()
+    return r[0], r[1]
+
+
 def histogram(values: DataFrame, by: str, value: str = "x", bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Counts per group over shared equal-width bins; the maximum goes to the last bin."""
-    lo = values.agg(F.min(value)).scalar()
-    hi = values.agg(F.max(value)).scalar()
+    lo, hi = _bounds(values, value)
+    if lo is None:
+        return values.sparkSession.createDataFrame(
+            [], f"{by} string, bin int, bin_lo double, bin_hi double, count bigint")
+    lo, hi = F.lit(lo), F.lit(hi)
     w = (hi - lo) / F.lit(bins)
     raw = F.floor((F.col(value) - lo) / w).cast("int") + 1
     b = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins)))
@@ -172,7 +184,7 @@ def histogram(values: DataFrame, by: str, value: str = "x", bins: int = HISTOGRA
 
 def spend_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Card spend counts per channel over ten shared equal-width bins."""
-    return histogram(_channel_values(Tables(spark, root)), "channel")
+    return histogram(reuse(_channel_values(Tables(spark, root))), "channel")
 
 
 _CHANNEL_SQL = """
@@ -201,8 +213,10 @@ def kernel_density(values: DataFrame, by: str, value: str = "x", points: int = D
     per-(group, grid point) sums are combined map-side, so shuffled data
     is one partial sum per grid point per task.
     """
-    lo = values.agg(F.min(value)).scalar()
-    hi = values.agg(F.max(value)).scalar()
+    lo, hi = _bounds(values, value)
+    if lo is None:
+        return values.sparkSession.createDataFrame([], f"{by} string, grid_index int, x double, density double")
+    lo, hi = F.lit(lo), F.lit(hi)
     band = (values.groupBy(by).agg(F.count(value).alias("_n"), F.stddev_samp(value).alias("_s"))
             .where((F.col("_n") >= 2) & (F.col("_s") > 0))
             .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
@@ -218,7 +232,7 @@ def kernel_density(values: DataFrame, by: str, value: str = "x", points: int = D
 
 def spend_density(spark: SparkSession, root: str) -> DataFrame:
     """Kernel density of card spend per channel on a 50-point grid."""
-    return kernel_density(_channel_values(Tables(spark, root)), "channel")
+    return kernel_density(reuse(_channel_values(Tables(spark, root))), "channel")
 
 
 SPEND_DENSITY_SQL = f"""
@@ -271,18 +285,18 @@ def standardize(df: DataFrame, train: Column, columns: dict[str, str]) -> DataFr
     for src in columns:
         x = F.when(train, F.col(src).cast("double"))
         stats += [F.avg(x).alias(f"_m_{src}"), F.stddev_pop(x).alias(f"_s_{src}")]
-    fitted = df.agg(*stats)
+    fitted = df.agg(*stats).first()
     out = df
     for src, name in columns.items():
-        m = fitted.select(f"_m_{src}").scalar()
-        s = fitted.select(f"_s_{src}").scalar()
-        out = out.withColumn(name, F.when(s != 0, (F.col(src).cast("double") - m) / s))
+        m, s = fitted[f"_m_{src}"], fitted[f"_s_{src}"]
+        z = (F.col(src).cast("double") - F.lit(m)) / F.lit(s) if s else F.lit(None).cast("double")
+        out = out.withColumn(name, z)
     return out
 
 
 def standardize_features(spark: SparkSession, root: str, cutoff: str = "2023-01-01") -> DataFrame:
     """Refuel distance and volume z-scored with training-only statistics."""
-    log = fuel_log(Tables(spark, root).expenses)
+    log = reuse(fuel_log(Tables(spark, root).expenses))
     train = F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz")
     z = standardize(log, train, {"distance_km": "z_distance", "vehicle_fuel_volume": "z_volume"})
     return z.select("vehicle_id", "created_at", "vehicle_kilometers", "vehicle_fuel_volume", "amount",

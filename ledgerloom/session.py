@@ -77,3 +77,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def reuse(df):
+    """Materialise a DataFrame that several actions will read, cutting its lineage.
+
+    The rows are written once to the shared checkpoint folder, so later
+    reads (and recovery after a lost executor) start from that copy instead
+    of recomputing the plan.
+    """
+    shared_base(df.sparkSession)
+    return df.checkpoint(eager=True)
