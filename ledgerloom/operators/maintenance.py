@@ -98,3 +98,24 @@ def materialize(spark: SparkSession, df: DataFrame, store: str, table: str) -> D
     path = write_version(df, store, table)
     publish(spark, table, path)
     return spark.table(table)
+
+
+def create_table(spark: SparkSession, name: str, columns: list[tuple[str, str]], location: str,
+                 defaults: dict[str, str] | None = None) -> None:
+    """Create a typed Parquet table if absent, with column defaults (SQL literals)."""
+    cols = []
+    for col, typ in columns:
+        d = (defaults or {}).get(col)
+        cols.append(f"`{col}` {typ}" + (f" DEFAULT {d}" if d is not None else ""))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet LOCATION '{location}'")
+
+
+def insert_rows(spark: SparkSession, name: str, df: DataFrame) -> None:
+    """Append a frame's rows to a table; columns the frame lacks take their defaults."""
+    view = f"_insert_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(view)
+    cols = ", ".join(f"`{c}`" for c in df.columns)
+    try:
+        spark.sql(f"INSERT INTO {name} ({cols}) SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)

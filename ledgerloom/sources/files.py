@@ -136,3 +136,15 @@ def crm_field_metadata(schema: T.StructType) -> list[tuple[str, str]]:
             kind = "string"
         out.append((f.name, kind))
     return out
+
+
+def string_records(raw: DataFrame, fields: list[str], column: str = "record") -> DataFrame:
+    """The same CRM ingest with every field a nullable string."""
+    return typed_records(raw, [(f, "string") for f in fields], column)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
+             columns: list[str] | None = None) -> DataFrame:
+    """Comma or semicolon files with a header, read with an explicit schema."""
+    df = spark.read.schema(schema).option("header", True).option("sep", sep).csv(path)
+    return df.select(*columns) if columns else df

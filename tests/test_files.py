@@ -32,3 +32,13 @@ def test_crm_records_are_typed_from_metadata(spark):
     got = files.typed_records(raw, fields).orderBy("Id").collect()
     assert got[0].N == 7 and str(got[0].D) == "2023-05-06" and str(got[0].T) == "2023-05-06 07:08:09"
     assert got[0].X == "a" and got[1].N is None and got[1].T is None
+
+
+def test_string_records_and_catalog(spark, small):
+    from ledgerloom.operators.sync import catalog_columns
+    from ledgerloom.sources.tables import Tables
+    raw = spark.createDataFrame([('{"a": 1, "b": "x"}',)], "record string")
+    r = files.string_records(raw, ["a", "b", "c"]).first()
+    assert (r.a, r.b, r.c) == ("1", "x", None)
+    cols = catalog_columns(spark, {"licenses": Tables(spark, small).licenses}).collect()
+    assert [c.column_name for c in cols][:3] == ["id", "company_id", "user_profile_id"]
