@@ -6,7 +6,8 @@ would run on one core. ``previous_values`` instead range-partitions the
 rows on (keys, order), takes ``lag`` inside each range bucket, and repairs
 each bucket's first row per key from the last row of the same key in the
 nearest earlier bucket. The repair table holds one row per (bucket, key),
-so even a hot key adds at most one row per bucket.
+so even a hot key adds at most one row per bucket. The bucketed rows are
+checkpointed once, which also cuts the lineage for recovery.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.session import reuse
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -32,7 +35,9 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     keys, order, values = list(keys), list(order), list(values)
     n = _bucket_count(df, buckets)
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_b", F.spark_partition_id())
+    # Bucket ids come from the partition a row lands in; the rows are written
+    # once so the in-bucket pass and the repair table see the same buckets.
+    ranged = reuse(df.repartitionByRange(n, *keys, *order).withColumn("_b", F.spark_partition_id()))
     w = Window.partitionBy("_b", *keys).orderBy(*order)
     local = ranged.withColumn("_rn", F.row_number().over(w))
     for v in values:
@@ -47,13 +52,14 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     cond = F.col("_b") == F.col("_kb")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    j = local.join(carry, cond, "left")
-    first = F.col("_rn") == 1
-    out = j.withColumns({f"{prefix}{v}": F.when(first, F.col(f"_carry.{v}")).otherwise(F.col(f"_lag_{v}"))
-                         for v in values})
-    out = out.withColumn("_has_prev", ~first | F.col("_carry").isNotNull())
+    # Only a bucket's first row per key needs the repair; the rest keep their lag.
+    firsts = local.where(F.col("_rn") == 1).join(carry, cond, "left")
+    firsts = firsts.withColumns({f"{prefix}{v}": F.col(f"_carry.{v}") for v in values}) \
+        .withColumn("_has_prev", F.col("_carry").isNotNull())
+    rest = local.where(F.col("_rn") > 1).withColumns(
+        {f"{prefix}{v}": F.col(f"_lag_{v}") for v in values}).withColumn("_has_prev", F.lit(True))
     drop = ["_b", "_rn", "_kb", "_carry"] + [f"_lag_{v}" for v in values] + [f"_k_{k}" for k in keys]
-    return out.drop(*drop)
+    return firsts.drop(*drop).unionByName(rest.drop(*[d for d in drop if d in rest.columns]))
 
 
 def lag_difference(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.series import fuel_log
 from ledgerloom.plans.stats import split_column
-from ledgerloom.session import shared_dir
+from ledgerloom.session import reuse, shared_dir
 from ledgerloom.sources.tables import Tables
 
 # Hand-picked feature sets of the refuel-volume model.
@@ -31,12 +31,16 @@ SEED_BINS = 2000
 # --------------------------------------------------------------------------
 
 def refuel_training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Refuels with positive distance and an amount: label and features as double."""
+    """Refuels with positive distance and an amount: label and features as double.
+
+    The rows are checkpointed once, since fitting, summarising and scoring
+    each read them.
+    """
     log = fuel_log(Tables(spark, root).expenses)
-    return (log.where((F.col("distance_km") > 0) & F.col("amount").isNotNull())
-            .select("created_at", F.col("vehicle_fuel_volume").cast("double").alias("label"),
-                    F.col("distance_km").cast("double").alias("distance_km"),
-                    (-F.col("amount")).cast("double").alias("spend")))
+    return reuse(log.where((F.col("distance_km") > 0) & F.col("amount").isNotNull())
+                 .select("created_at", F.col("vehicle_fuel_volume").cast("double").alias("label"),
+                         F.col("distance_km").cast("double").alias("distance_km"),
+                         (-F.col("amount")).cast("double").alias("spend")))
 
 
 def fit_ols(rows: DataFrame, features, label: str = "label"):
@@ -150,7 +154,7 @@ def company_churn_classifier(spark: SparkSession, root: str, fraction: float = 1
     directory, the fitted model is saved under it (or under ``model_dir``).
     """
     t = Tables(spark, root)
-    data = churn_features(t).withColumn("split", split_column(F.col("company_id"), fraction, seed))
+    data = reuse(churn_features(t).withColumn("split", split_column(F.col("company_id"), fraction, seed)))
     features = ["cards", "spend_k", "loads", "licences"]
     data = VectorAssembler(inputCols=features, outputCol="features").transform(data)
     train = data.where(F.col("split") == "train")
@@ -260,13 +264,6 @@ FROM p
 # One-dimensional k-means
 # --------------------------------------------------------------------------
 
-def _reusable(df: DataFrame) -> DataFrame:
-    """Cut lineage for iterative use: checkpoint when the session has a shared folder."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def _binned_seed(points: DataFrame, value: str, k: int, bins: int = SEED_BINS) -> list[float]:
     """Centres of the best split of quantile bins into k runs (dynamic programming).
 
@@ -346,7 +343,7 @@ def _change_points(spark: SparkSession, root: str) -> DataFrame:
 
 def spend_change_clusters(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """Cardholders split into k groups by relative spend change (one-dimensional k-means)."""
-    points = _reusable(_change_points(spark, root))
+    points = reuse(_change_points(spark, root))
     centres = kmeans_1d(points, "change", k)
     cluster = _assign("change", centres)
     centre = F.element_at(F.array(*[F.lit(c) for c in centres]), cluster + 1)
@@ -356,7 +353,7 @@ def spend_change_clusters(spark: SparkSession, root: str, k: int = 2) -> DataFra
 
 def elbow_curve(spark: SparkSession, root: str, ks=range(1, 7)) -> DataFrame:
     """Within-cluster sum of squares for each k, for choosing the number of clusters."""
-    points = _reusable(_change_points(spark, root))
+    points = reuse(_change_points(spark, root))
     distinct = points.select("change").distinct().count()
     rows = []
     for k in ks:
