@@ -367,3 +367,24 @@ def elbow_curve(spark: SparkSession, root: str, ks=range(1, 7)) -> DataFrame:
             wss = points.agg(F.sum((F.col("change") - centre) ** 2)).first()[0]
         rows.append((int(k), float(wss) if wss is not None else None))
     return spark.createDataFrame(rows, "k int, wss double")
+
+
+BEFORE_AFTER_MONTHS_SQL = f"""
+WITH {_COHORT_SIDES_SQL},
+c AS (
+  SELECT user_profile_id FROM e GROUP BY 1
+  HAVING count(spend) FILTER (WHERE NOT after) > 0 AND count(spend) FILTER (WHERE after) > 0
+),
+m AS (
+  SELECT CAST(date_trunc('month', created_at) AS DATE) AS period,
+    sum(spend) FILTER (WHERE NOT after) AS bs, count(spend) FILTER (WHERE NOT after) AS bn,
+    sum(spend) FILTER (WHERE after) AS a_s, count(spend) FILTER (WHERE after) AS an
+  FROM e WHERE user_profile_id IN (SELECT user_profile_id FROM c) GROUP BY 1
+  HAVING count(spend) FILTER (WHERE NOT after) > 0 AND count(spend) FILTER (WHERE after) > 0
+)
+SELECT period, CAST(bs AS DECIMAL(38,3)) AS before_total,
+  CAST({_half_even_sql('CAST(bs AS DECIMAL(38,12)) / bn')} AS DECIMAL(38,3)) AS before_mean,
+  CAST(a_s AS DECIMAL(38,3)) AS after_total,
+  CAST({_half_even_sql('CAST(a_s AS DECIMAL(38,12)) / an')} AS DECIMAL(38,3)) AS after_mean
+FROM m
+"""
