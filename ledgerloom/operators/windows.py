@@ -69,3 +69,29 @@ def lag_difference(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     prev = F.when(F.col("_has_prev"), F.col(f"_p_{value}")).otherwise(
         default if default is not None else F.lit(None))
     return out.withColumn(name, F.col(value) - prev).drop(f"_p_{value}", "_has_prev")
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                   name: str = "running", buckets: int | None = None) -> DataFrame:
+    """Add the cumulative sum of ``value`` up to and including each row, per key group.
+
+    Same bucketing as ``previous_values``: a running sum inside each range
+    bucket plus, per (bucket, key), the total of the same key in all
+    earlier buckets.
+    """
+    keys, order = list(keys), list(order)
+    n = _bucket_count(df, buckets)
+    ranged = reuse(df.repartitionByRange(n, *keys, *order).withColumn("_b", F.spark_partition_id()))
+    w = (Window.partitionBy("_b", *keys).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_local", F.sum(value).over(w))
+    totals = ranged.groupBy("_b", *keys).agg(F.sum(value).alias("_t"))
+    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_b").alias("_kb"),
+                            F.coalesce(F.sum("_t").over(wb), F.lit(0)).alias("_offset"))
+    cond = F.col("_b") == F.col("_kb")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    j = local.join(offsets, cond, "left")
+    out = j.withColumn(name, F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0)))
+    return out.drop("_b", "_local", "_kb", "_offset", *[f"_k_{k}" for k in keys])

@@ -1,9 +1,8 @@
 """Statistics over the ledger: correlations, summaries, chart data, sampling, splits.
 
 Everything is an aggregation with partial results per task. Exact
-quantiles use Spark's ``percentile``, whose partial state is a map from
-distinct value to count, so memory follows the number of distinct
-amounts, not the number of rows. Values shared across all rows (global
+quantiles come from ``exact_percentiles``: distinct values with counts,
+ranked by skew-safe running totals, so no task holds a group's values. Values shared across all rows (global
 minimum and maximum, fitted means and deviations) come from one
 aggregation each, so only those few numbers reach the driver; per-group
 values (bandwidths, quartiles) are aggregates joined back by group. Inputs
@@ -17,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.quantiles import exact_percentiles
 from ledgerloom.plans.series import fuel_log
 from ledgerloom.plans.spine import card_spend
 from ledgerloom.session import reuse
@@ -71,12 +71,16 @@ _DESCRIBE_SCHEMA = ("column_name string, count bigint, mean double, std double,
 
 
 def describe_numeric(df: DataFrame, column: str) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max of one column."""
     x = F.col(column).cast("double")
-    q = F.percentile(x, [0.25, 0.5, 0.75])
-    return df.agg(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-                  F.min(x).alias("min"), q.alias("_q"), F.max(x).alias("max")).select(
+    d = df.select(x.alias(column)).withColumn("_one", F.lit(1))
+    moments = d.groupBy("_one").agg(F.count(column).alias("count"), F.avg(column).alias("mean"),
+                                    F.stddev_samp(column).alias("std"), F.min(column).alias("min"),
+                                    F.max(column).alias("max"))
+    q = exact_percentiles(d, column, [0.25, 0.5, 0.75], by=["_one"]).drop("n")
+    return moments.join(q, "_one", "left").select(
         F.lit(column).alias("column_name"), "count", "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
+        F.col("p0").alias("q25"), F.col("p1").alias("q50"), F.col("p2").alias("q75"), "max",
         F.lit(None).cast("bigint").alias("distinct"), F.lit(None).cast("string").alias("top"),
         F.lit(None).cast("bigint").alias("freq"))
 
@@ -122,8 +126,8 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles, 1.5-IQR whiskers and outlier counts per group."""
     x = F.col(value).cast("double")
     d = df.where(F.col(value).isNotNull()).select(F.col(by), x.alias("_x"))
-    q = (d.groupBy(by).agg(F.percentile("_x", [0.25, 0.5, 0.75]).alias("_q"))
-         .select(by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = (exact_percentiles(d, "_x", [0.25, 0.5, 0.75], by=[by])
+         .select(by, F.col("p0").alias("q1"), F.col("p1").alias("median"), F.col("p2").alias("q3"))
          .withColumn("iqr", F.col("q3") - F.col("q1")))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")

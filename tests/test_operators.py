@@ -62,3 +62,23 @@ def test_global_lag_difference(spark):
     df = spark.createDataFrame([(i, float(i * i)) for i in range(50)], "o long, v double")
     got = {r.o: r.delta for r in lag_difference(df, [], ["o"], "v", default=F.lit(0.0)).collect()}
     assert got[0] == 0.0 and got[10] == 100.0 - 81.0 and got[49] == 49 * 49 - 48 * 48
+
+
+def test_exact_percentiles_with_a_hot_group(spark):
+    import numpy as np
+    from ledgerloom.operators.quantiles import exact_percentiles
+    from ledgerloom.operators.windows import running_totals
+    rng = np.random.default_rng(3)
+    # Made-up values: one group holds most rows, with repeats; one group has one row.
+    hot = [("hot", float(v)) for v in rng.integers(0, 50, 400)]
+    rows = hot + [("cold", float(v)) for v in (5, 1, 9, 9)] + [("one", 7.0), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r.n, r.p0, r.p1, r.p2) for r in exact_percentiles(df, "x", [0.25, 0.5, 0.9], by=["g"]).collect()}
+    for g in ("hot", "cold", "one"):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        expect = np.quantile(vals, [0.25, 0.5, 0.9], method="linear")
+        assert got[g][0] == len(vals)
+        assert np.allclose(got[g][1:], expect)
+    rt = running_totals(df.where("x is not null").groupBy("g", "x").count(), ["g"], ["x"], "count",
+                        buckets=5).where("g = 'hot'").orderBy("x").collect()
+    assert rt[-1].running == 400 and all(a.running < b.running for a, b in zip(rt, rt[1:]))
