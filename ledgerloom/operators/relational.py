@@ -137,3 +137,18 @@ def alter_columns(df: DataFrame, add: dict[str, str] | None = None, drop: Sequen
     for old, new in (rename or {}).items():
         out = out.withColumnRenamed(old, new)
     return out
+
+
+def left_join_nonnull(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left outer join that routes rows with a NULL key around the shuffle.
+
+    A NULL key never matches, but a shuffled join would still send every
+    NULL-key row to the same task; those rows are appended with NULL right
+    columns instead.
+    """
+    right_cols = [c for c in right.columns]
+    matched = left.where(F.col(left_key).isNotNull()).join(
+        right, F.col(left_key) == right[right_key], "left")
+    unmatched = left.where(F.col(left_key).isNull()).select(
+        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols])
+    return matched.select(*left.columns, *right_cols).unionByName(unmatched)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import jsonfn
 from ledgerloom.functions.timefn import month_start
+from ledgerloom.operators.relational import left_join_nonnull
 from ledgerloom.plans.spine import CARD_EXPENSE, FUEL_CATEGORIES
 from ledgerloom.sources.tables import Tables
 
@@ -77,7 +78,7 @@ def settlement_match(spark: SparkSession, root: str) -> DataFrame:
     first = (t.expenses.where(F.col("source_type") == CARD_EXPENSE)
              .groupBy("source_id").agg(F.min("created_at").alias("_first")))
     s = t.network_messages.where(is_settlement()).select("id", "card_expense_id", "at")
-    j = s.join(first, s.card_expense_id == first.source_id, "left")
+    j = left_join_nonnull(s, first, "card_expense_id", "source_id")
     matched = F.col("_first").isNotNull()
     lag = F.when(matched, F.datediff(F.col("at").cast("date"), F.col("_first").cast("date")))
     out = j.groupBy(month_start("at").alias("period")).agg(

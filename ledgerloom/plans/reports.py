@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.sqltext import cnt, mean2, vol2
 from ledgerloom.functions.text import contains_any, fold_key, recode_country
 from ledgerloom.functions.timefn import half_open, month_start, period_label, week_start
+from ledgerloom.operators.relational import left_join_nonnull
 from ledgerloom.plans.spine import (FUEL_CATEGORIES, SPINE_SQL, card_spend,
                                    card_transactions, exact_mean, measures)
 from ledgerloom.sources.tables import Tables
@@ -474,7 +475,7 @@ def cohort_spend_buckets(spark: SparkSession, root: str,
     up = t.user_profiles.select(F.col("id").alias("_pid"), F.col("company_id").alias("_cid"),
                                 F.col("created_at").alias("_pcreated"))
     e = t.expenses.select("user_profile_id", "amount")
-    j = e.join(up, e.user_profile_id == up._pid, "left")
+    j = left_join_nonnull(e, up, "user_profile_id", "_pid")
     groups = (j.groupBy(F.col("_cid"), month_start("_pcreated").alias("cohort_month"))
               .agg(F.sum(F.abs("amount")).alias("total")))
     bucket = F.lit(None).cast("string")
