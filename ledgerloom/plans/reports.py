@@ -11,6 +11,8 @@ DuckDB SQL over the tables registered as views; the tests compare them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from ledgerloom.functions.text import contains_any, fold_key, recode_country
 from ledgerloom.functions.timefn import half_open, month_start, period_label, week_start
 from ledgerloom.operators.relational import left_join_nonnull
 from ledgerloom.plans.spine import (FUEL_CATEGORIES, SPINE_SQL, card_spend,
-                                   card_transactions, exact_mean, measures)
+                                   card_transactions, exact_mean, measures, merchant_partials,
+                                   partial_measures)
 from ledgerloom.sources.tables import Tables
 
 # Brand spellings of the fuel brand tracked by the market-share report.
@@ -68,23 +71,18 @@ def _isin(col: str, values) -> F.Column:
 # Market share and segment comparison
 # --------------------------------------------------------------------------
 
-def market_share(spine: DataFrame, brand=MARKET_SHARE_BRAND, market=FUEL_CATEGORIES,
-                 start: str | None = "2022-01-01", end: str | None = "2023-01-01",
-                 grain: str = "month") -> DataFrame:
+def market_share(partials: DataFrame, brand=MARKET_SHARE_BRAND, market=FUEL_CATEGORIES) -> DataFrame:
     """Brand and market measures per period, with the brand's volume share.
 
-    One pass with conditional aggregates; the brand need not lie inside
-    the market. Only periods holding a brand row are returned.
+    ``partials`` are spend partial sums per (period, merchant). One pass of
+    conditional aggregates; the brand need not lie inside the market. Only
+    periods holding a brand row are returned.
     """
-    s = (spine.where(half_open("created_at", start, end))
-         .withColumn("is_brand", contains_any(F.lower("merchant_name"), brand))
-         .withColumn("is_market", _in("category_code", market))
-         .where(F.col("is_brand") | F.col("is_market")))
-    b = F.when(F.col("is_brand"), F.col("spend"))
-    m = F.when(F.col("is_market"), F.col("spend"))
-    out = (s.groupBy(period_label("created_at", grain).alias("period"))
+    p = (partials.withColumn("is_brand", contains_any(F.lower("merchant_name"), brand))
+         .withColumn("is_market", _in("category_code", market)))
+    out = (p.groupBy("period")
            .agg(F.max("is_brand").alias("_has_brand"),
-                *measures(b, "brand_"), *measures(m, "market_"))
+                *partial_measures("brand_", F.col("is_brand")), *partial_measures("market_", F.col("is_market")))
            .where("_has_brand"))
     share = F.try_divide(F.lit(100) * F.col("brand_volume"),
                          F.when(F.col("market_volume") != 0, F.col("market_volume")))
@@ -94,9 +92,19 @@ def market_share(spine: DataFrame, brand=MARKET_SHARE_BRAND, market=FUEL_CATEGOR
         F.round(share, 2).cast("decimal(38,2)").alias("share_pct"))
 
 
-def market_share_report(spark: SparkSession, root: str, **params) -> DataFrame:
+def _brand_or_market(t: Tables, brand, market) -> DataFrame:
+    """Merchants of the brand or of the market: the only ones the share report reads."""
+    return t.merchants.where(contains_any(F.lower("name"), brand) | F.col("category_code").isin(list(market)))
+
+
+def market_share_report(spark: SparkSession, root: str, brand=MARKET_SHARE_BRAND, market=FUEL_CATEGORIES,
+                        start: str | None = "2022-01-01", end: str | None = "2023-01-01",
+                        grain: str = "month") -> DataFrame:
     """Monthly fuel-brand spend beside the fuel market, with its share."""
-    return market_share(card_spend(Tables(spark, root)), **params)
+    t = Tables(spark, root)
+    partials = merchant_partials(t, [period_label("created_at", grain).alias("period")], start, end,
+                                 _brand_or_market(t, brand, market))
+    return market_share(partials, brand, market)
 
 
 _BRAND = "coalesce(lower(merchant_name) LIKE '%fuelmax%' OR lower(merchant_name) LIKE '%fuel max%', false)"
@@ -124,15 +132,14 @@ def compare_segments(spark: SparkSession, root: str, brand=COMPARE_BRAND,
                      market=FUEL_CATEGORIES, start: str | None = "2022-01-01",
                      end: str | None = "2024-01-01") -> DataFrame:
     """Monthly brand measures beside its market rivals, for months the brand trades."""
-    s = (card_spend(Tables(spark, root)).where(half_open("created_at", start, end))
-         .withColumn("is_brand", contains_any(F.lower("merchant_name"), brand))
-         .withColumn("is_rival", _in("category_code", market) & ~F.col("is_brand"))
-         .where(F.col("is_brand") | F.col("is_rival")))
-    b = F.when(F.col("is_brand"), F.col("spend"))
-    r = F.when(F.col("is_rival"), F.col("spend"))
-    return (s.groupBy(period_label("created_at").alias("period"))
+    t = Tables(spark, root)
+    p = merchant_partials(t, [period_label("created_at").alias("period")], start, end,
+                          _brand_or_market(t, brand, market))
+    p = (p.withColumn("is_brand", contains_any(F.lower("merchant_name"), brand))
+         .withColumn("is_rival", _in("category_code", market) & ~F.col("is_brand")))
+    return (p.groupBy("period")
             .agg(F.max("is_brand").alias("_has_brand"),
-                 *measures(b, "brand_"), *measures(r, "rival_"))
+                 *partial_measures("brand_", F.col("is_brand")), *partial_measures("rival_", F.col("is_rival")))
             .where("_has_brand").drop("_has_brand"))
 
 
@@ -162,14 +169,12 @@ def spend_by_period(spark: SparkSession, root: str, grain: str = "month",
                     start: str | None = None, end: str | None = None,
                     categories: tuple[int, ...] | None = None,
                     split: str | None = "category_code") -> DataFrame:
-    """Standard measures per month or year, optionally split by one spine column."""
-    s = card_spend(Tables(spark, root)).where(half_open("created_at", start, end))
-    if categories is not None:
-        s = s.where(_isin("category_code", categories))
-    keys = [period_label("created_at", grain).alias("period")]
-    if split:
-        keys.append(F.col(split))
-    return s.groupBy(*keys).agg(*measures("spend"))
+    """Standard measures per month or year, optionally split by one merchant column."""
+    t = Tables(spark, root)
+    seg = t.merchants.where(F.col("category_code").isin(list(categories))) if categories is not None else None
+    p = merchant_partials(t, [period_label("created_at", grain).alias("period")], start, end, seg)
+    keys = ["period"] + ([split] if split else [])
+    return p.groupBy(*keys).agg(*partial_measures())
 
 
 SPEND_BY_PERIOD_SQL = f"""
@@ -231,13 +236,19 @@ def fold_merchant(name_col: str, aliases) -> F.Column:
 
 def top_merchants(spark: SparkSession, root: str, aliases=DEFAULT_MERCHANT_ALIASES,
                   k: int = 10, categories: tuple[int, ...] | None = None) -> DataFrame:
-    """Rank folded merchant names by card-spend volume; top k."""
-    s = card_spend(Tables(spark, root)).where(F.col("merchant_name").isNotNull())
+    """Rank folded merchant names by card-spend volume; top k.
+
+    Spend is summed per merchant first, so the name folding runs once per
+    merchant rather than once per transaction.
+    """
+    t = Tables(spark, root)
+    named = t.merchants.where(F.col("name").isNotNull())
     if categories is not None:
-        s = s.where(_isin("category_code", categories))
-    agg = (s.groupBy(fold_merchant("merchant_name", aliases).alias("merchant"))
-           .agg(F.round(F.sum("spend"), 2).cast("decimal(38,2)").alias("volume"),
-                F.count("spend").alias("count")))
+        named = named.where(F.col("category_code").isin(list(categories)))
+    p = merchant_partials(t, [], merchants=named)
+    agg = (p.groupBy(fold_merchant("merchant_name", aliases).alias("merchant"))
+           .agg(F.round(F.sum("_sum"), 2).cast("decimal(38,2)").alias("volume"),
+                F.sum("_n").cast("bigint").alias("count")))
     top = agg.orderBy(F.col("volume").desc_nulls_last(), F.col("count").desc(),
                       F.col("merchant").asc()).limit(k)
     w = Window.orderBy(F.col("volume").desc_nulls_last(), F.col("count").desc(),
@@ -267,18 +278,18 @@ FROM a ORDER BY volume DESC NULLS LAST, count DESC, merchant LIMIT 10
 def trailing_merchant_summary(spark: SparkSession, root: str, as_of: str = "2023-07-15",
                               months: int = 12,
                               categories=(5541, 5542, 5812)) -> DataFrame:
-    """Measures per merchant, 'code' and channel over the last n full months."""
-    end = F.trunc(F.lit(as_of).cast("date"), "month")
-    start = F.add_months(end, -months)
-    s = card_spend(Tables(spark, root))
-    s = s.where((F.col("created_at") >= start.cast("timestamp_ntz"))
-                & (F.col("created_at") < end.cast("timestamp_ntz"))
-                & _isin("category_code", categories)
-                & F.col("merchant_name").isNotNull()
-                & (F.trim("merchant_name") != ""))
+    """Measures per merchant, category and channel over the last n full months."""
+    day = dt.date.fromisoformat(as_of)
+    first = day.replace(day=1)
+    idx = first.year * 12 + first.month - 1 - months
+    start = dt.date(idx // 12, idx % 12 + 1, 1)
+    t = Tables(spark, root)
+    seg = t.merchants.where(F.col("category_code").isin(list(categories))
+                            & F.col("name").isNotNull() & (F.trim("name") != ""))
+    p = merchant_partials(t, [], start.isoformat(), first.isoformat(), seg)
     channel = F.when(F.col("pos") == 1, "Internet").otherwise("Physical")
-    return (s.groupBy("merchant_name", "category_code", channel.alias("channel"))
-            .agg(*measures("spend")))
+    return (p.groupBy("merchant_name", "category_code", channel.alias("channel"))
+            .agg(*partial_measures()))
 
 
 TRAILING_MERCHANT_SUMMARY_SQL = f"""

@@ -115,3 +115,40 @@ def standard_measures(spend: Column | str = "spend", prefix: str = "") -> list[C
         F.count(s).alias(f"{prefix}count"),
         F.round(exact_mean(s), 2).cast("decimal(38,2)").alias(f"{prefix}mean"),
     ]
+
+
+def merchant_partials(t: Tables, keys=(), start: str | None = None, end: str | None = None,
+                      merchants: DataFrame | None = None) -> DataFrame:
+    """Spend summed per (keys, merchant) right after the ledger-transaction join.
+
+    Reports keyed by merchant attributes aggregate these partial sums
+    instead of transaction rows, so the merchant table meets one row per
+    (keys, merchant) rather than one per transaction. ``merchants`` (a
+    filtered merchant table) restricts the transactions first. Columns:
+    keys..., m_id, merchant_name, merchant_country, category_code, pos,
+    ``_sum`` (sum of spend), ``_n`` (non-null amounts), ``_rows`` (rows).
+    """
+    m = (merchants if merchants is not None else t.merchants).select(
+        F.col("id").alias("m_id"), F.col("name").alias("merchant_name"),
+        F.col("country").alias("merchant_country"), "category_code", "pos")
+    ce = t.card_expenses.select(F.col("id").alias("card_expense_id"), "card_id", "merchant_id")
+    if merchants is not None:
+        ce = ce.join(m.select(F.col("m_id").alias("merchant_id")), "merchant_id", "left_semi")
+    e = t.expenses.where((F.col("source_type") == CARD_EXPENSE) & half_open("created_at", start, end))
+    j = e.join(ce, e.source_id == ce.card_expense_id, "inner")
+    spend = -F.col("amount")
+    part = j.groupBy(*keys, "merchant_id").agg(F.sum(spend).alias("_sum"), F.count(spend).alias("_n"),
+                                               F.count(F.lit(1)).alias("_rows"))
+    return part.join(m, part.merchant_id == m.m_id, "inner").drop("merchant_id")
+
+
+def partial_measures(prefix: str = "", where: Column | None = None) -> list[Column]:
+    """The standard measures from partial sums: volume, count, exact half-up mean."""
+    s = F.col("_sum") if where is None else F.when(where, F.col("_sum"))
+    n = F.col("_n") if where is None else F.when(where, F.col("_n"))
+    total = F.sum(s)
+    count = F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    mean = F.try_divide(total.cast("decimal(20,2)"), F.when(count > 0, count).cast("decimal(12,0)"))
+    return [F.round(total, 2).cast("decimal(38,2)").alias(f"{prefix}volume"),
+            count.alias(f"{prefix}count"),
+            F.round(mean, 2).cast("decimal(38,2)").alias(f"{prefix}mean")]
