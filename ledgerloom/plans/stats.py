@@ -70,16 +70,22 @@ _DESCRIBE_SCHEMA = ("column_name string, count bigint, mean double, std double,
                     "q50 double, q75 double, max double, distinct bigint, top string, freq bigint")
 
 
-def describe_numeric(df: DataFrame, column: str) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max of one column."""
-    x = F.col(column).cast("double")
-    d = df.select(x.alias(column)).withColumn("_one", F.lit(1))
-    moments = d.groupBy("_one").agg(F.count(column).alias("count"), F.avg(column).alias("mean"),
-                                    F.stddev_samp(column).alias("std"), F.min(column).alias("min"),
-                                    F.max(column).alias("max"))
-    q = exact_percentiles(d, column, [0.25, 0.5, 0.75], by=["_one"]).drop("n")
-    return moments.join(q, "_one", "left").select(
-        F.lit(column).alias("column_name"), "count", "mean", "std", "min",
+def describe_numeric(df: DataFrame, columns) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max of numeric columns.
+
+    The columns are stacked into (column_name, value) rows so that one
+    grouped pass serves them all.
+    """
+    cols = list(columns)
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in cols])).alias("s")
+    ).select("s.*")
+    moments = stacked.groupBy("column_name").agg(
+        F.count("_v").alias("count"), F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std"),
+        F.min("_v").alias("min"), F.max("_v").alias("max"))
+    q = exact_percentiles(stacked, "_v", [0.25, 0.5, 0.75], by=["column_name"]).drop("n")
+    return moments.join(q, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min",
         F.col("p0").alias("q25"), F.col("p1").alias("q50"), F.col("p2").alias("q75"), "max",
         F.lit(None).cast("bigint").alias("distinct"), F.lit(None).cast("string").alias("top"),
         F.lit(None).cast("bigint").alias("freq"))
@@ -101,7 +107,7 @@ def describe_columns(spark: SparkSession, root: str, numeric=("amount", "vehicle
                      text=("currency", "source_type")) -> DataFrame:
     """Summary statistics: spread and exact quartiles for numbers, frequencies for text."""
     e = Tables(spark, root).expenses
-    parts = [describe_numeric(e, c) for c in numeric] + [describe_text(e, c) for c in text]
+    parts = [describe_numeric(e, numeric)] + [describe_text(e, c) for c in text]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

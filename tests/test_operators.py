@@ -73,7 +73,7 @@ def test_exact_percentiles_with_a_hot_group(spark):
     hot = [("hot", float(v)) for v in rng.integers(0, 50, 400)]
     rows = hot + [("cold", float(v)) for v in (5, 1, 9, 9)] + [("one", 7.0), ("hot", None)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r.g: (r.n, r.p0, r.p1, r.p2) for r in exact_percentiles(df, "x", [0.25, 0.5, 0.9], by=["g"]).collect()}
+    got = {r.g: (r.n, r.p0, r.p1, r.p2) for r in exact_percentiles(df, "x", [0.25, 0.5, 0.9], by=["g"], max_values_per_task=10).collect()}
     for g in ("hot", "cold", "one"):
         vals = np.array([v for k, v in rows if k == g and v is not None])
         expect = np.quantile(vals, [0.25, 0.5, 0.9], method="linear")
@@ -82,3 +82,15 @@ def test_exact_percentiles_with_a_hot_group(spark):
     rt = running_totals(df.where("x is not null").groupBy("g", "x").count(), ["g"], ["x"], "count",
                         buckets=5).where("g = 'hot'").orderBy("x").collect()
     assert rt[-1].running == 400 and all(a.running < b.running for a, b in zip(rt, rt[1:]))
+
+
+def test_both_percentile_paths_agree(spark):
+    from ledgerloom.operators.quantiles import exact_percentiles
+    rows = [("a", float(i % 17)) for i in range(200)] + [("b", 3.0), ("b", 8.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    fast = {r.g: tuple(r) for r in exact_percentiles(df, "x", [0.1, 0.5, 0.99], ["g"]).collect()}
+    ranked = {r.g: tuple(r) for r in exact_percentiles(df, "x", [0.1, 0.5, 0.99], ["g"], max_values_per_task=5).collect()}
+    assert fast.keys() == ranked.keys()
+    for g in fast:
+        assert fast[g][1] == ranked[g][1]
+        assert all(abs(a - b) < 1e-9 for a, b in zip(fast[g][2:], ranked[g][2:]))
