@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.sqltext import cnt, mean2, vol2
 from ledgerloom.functions.text import contains_any, fold_key, recode_country
-from ledgerloom.functions.timefn import half_open, month_start, period_label, week_start
+from ledgerloom.functions.timefn import month_start, period_label, week_start
 from ledgerloom.operators.relational import left_join_nonnull
 from ledgerloom.plans.spine import (FUEL_CATEGORIES, SPINE_SQL, card_spend,
                                    card_transactions, exact_mean, measures, merchant_partials,

@@ -66,10 +66,6 @@ CORRELATION_MATRIX_SQL = " UNION ALL ".join(
                  ("vehicle_fuel_volume", "vehicle_kilometers")))
 
 
-_DESCRIBE_SCHEMA = ("column_name string, count bigint, mean double, std double, min double, q25 double, "
-                    "q50 double, q75 double, max double, distinct bigint, top string, freq bigint")
-
-
 def describe_numeric(df: DataFrame, columns) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of numeric columns.
 
