@@ -152,3 +152,28 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, left_key: str, right_ke
     unmatched = left.where(F.col(left_key).isNull()).select(
         *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols])
     return matched.select(*left.columns, *right_cols).unionByName(unmatched)
+
+
+def top_n_by(df: DataFrame, key: Column, n: int, descending: bool = False,
+             tiebreak: Sequence[Column] = ()) -> DataFrame:
+    """The n rows with the smallest (or largest) numeric ``key``, exactly.
+
+    A plain ``orderBy().limit(n)`` sends n rows from every partition to one
+    task, which grows with the number of partitions. Here a threshold on the
+    key is found first (approximate percentile, widened until at least n rows
+    pass it), and only those candidates are ordered.
+    """
+    total = df.count()
+    if total <= n:
+        return df
+    frac = min(1.0, (1.1 * n + 10 * n ** 0.5 + 100) / total)
+    k = key.alias("_key")
+    while True:
+        q = 1.0 - frac if descending else frac
+        thr = df.agg(F.percentile_approx(k, q, 10000)).first()[0]
+        cand = df.where(key >= thr) if descending else df.where(key <= thr)
+        if frac >= 1.0 or cand.count() >= n:
+            break
+        frac = min(1.0, frac * 2)
+    first = key.desc() if descending else key.asc()
+    return cand.orderBy(first, *tiebreak).limit(n)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.quantiles import exact_percentiles
+from ledgerloom.operators.relational import top_n_by
 from ledgerloom.plans.series import fuel_log
 from ledgerloom.plans.spine import card_spend
 from ledgerloom.session import reuse
@@ -259,11 +260,11 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, repeatable for a seed.
 
     Rows are ranked by a seeded hash of all their columns (ties broken by
-    the columns themselves) and the first n kept; each task keeps only
-    its own n best before the final merge.
+    the columns themselves) and the first n kept. Candidates below a hash
+    threshold are selected first, so only about n rows are ever ordered.
     """
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    return df.orderBy(key, *df.columns).limit(n)
+    return top_n_by(df, key, n, tiebreak=[F.col(c) for c in df.columns])
 
 
 def sample_expenses(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:

@@ -44,3 +44,12 @@ def test_create_and_insert_with_defaults(spark, workdir):
     r = spark.table("ll_test_flags").first()
     assert (r.id, r.flags, r.n) == ("a", "{}", 0)
     spark.sql("DROP TABLE ll_test_flags")
+
+
+def test_top_n_by_matches_full_sort(spark):
+    df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5003)
+    for desc in (False, True):
+        got = [r.id for r in relational.top_n_by(df, F.col("k"), 37, descending=desc).collect()]
+        ref = [r.id for r in df.orderBy(F.col("k").desc() if desc else F.col("k")).limit(37).collect()]
+        assert got == ref
+    assert relational.top_n_by(df, F.col("k"), 10 ** 6).count() == 5000
