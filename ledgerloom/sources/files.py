@@ -148,3 +148,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: st
     """Comma or semicolon files with a header, read with an explicit schema."""
     df = spark.read.schema(schema).option("header", True).option("sep", sep).csv(path)
     return df.select(*columns) if columns else df
+
+
+def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: dict | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              num_partitions: int | None = None, fetch_size: int = 100_000) -> DataFrame:
+    """Read a database table or an aliased subquery, split over a numeric column.
+
+    With ``partition_column`` and bounds, Spark issues ``num_partitions``
+    range queries in parallel; filters on the result are pushed into them.
+    """
+    r = spark.read.format("jdbc").option("url", url).option("dbtable", table_or_query) \
+        .option("fetchsize", fetch_size)
+    for k, v in (properties or {}).items():
+        r = r.option(k, v)
+    if partition_column:
+        r = (r.option("partitionColumn", partition_column).option("lowerBound", lower)
+             .option("upperBound", upper).option("numPartitions", num_partitions or 8))
+    return r.load()

@@ -291,3 +291,30 @@ def publish_expense_events(spark: SparkSession, root: str, work: str | None = No
         w = w.option(k, v)
     w.save(f"{base}/out")
     return spark.read.format(sink_format).load(f"{base}/out").select("key", "value")
+
+
+def read_topic(spark: SparkSession, bootstrap: str, topic: str, starting: str = "earliest",
+               options: dict | None = None) -> DataFrame:
+    """Stream a live topic from its earliest offset, in the landed layout.
+
+    Needs the Spark Kafka connector on the cluster; the columns match the
+    landed files, so ``decode``, ``run_apply`` and the relay work unchanged.
+    Progress lives in the checkpoint of the query that consumes it.
+    """
+    r = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+         .option("subscribe", topic).option("startingOffsets", starting))
+    for k, v in (options or {}).items():
+        r = r.option(k, v)
+    return r.load().select("topic", F.col("partition").alias("kafka_partition"),
+                           F.col("offset").alias("kafka_offset"), F.col("key").cast("string").alias("msg_key"),
+                           F.col("value").cast("string").alias("value"),
+                           F.col("timestamp").cast("timestamp_ntz").alias("broker_ts"))
+
+
+def write_topic(stream: DataFrame, bootstrap: str, checkpoint: str, topic: str | None = None):
+    """Publish a stream of (topic, key, value) rows to a live topic; returns the running query."""
+    w = (stream.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+         .option("checkpointLocation", checkpoint))
+    if topic:
+        w = w.option("topic", topic)
+    return w.start()
