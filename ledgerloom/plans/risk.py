@@ -47,19 +47,27 @@ def _population_ids(t: Tables) -> DataFrame:
     return risk_population(t.companies).select(F.col("id").alias("company_id"))
 
 
-def payin_risk_features(spark: SparkSession, root: str, countries=WATCHED_COUNTRIES,
-                        banks=WATCHED_BANKS) -> DataFrame:
-    """Distinct payer countries, watched countries and watched banks per company."""
-    t = Tables(spark, root)
+def _payin_aggregates(t: Tables, countries=WATCHED_COUNTRIES, banks=WATCHED_BANKS) -> DataFrame:
+    """One pass over pay-ins of the population: payer countries, watched countries
+    and banks, and express loads per company."""
     v = jsonfn.parse("payload")
     p = (t.payins.join(_population_ids(t), "company_id", "left_semi")
          .select("company_id",
                  F.upper(F.substring(jsonfn.text_field(v, "$.payer.iban"), 1, 2)).alias("_country"),
-                 jsonfn.text_field(v, "$.payer.bank_code").alias("_bank")))
+                 jsonfn.text_field(v, "$.payer.bank_code").alias("_bank"),
+                 jsonfn.is_json_true(v, "$.express").alias("_express")))
     return p.groupBy("company_id").agg(
         F.count_distinct("_country").alias("payer_countries"),
         F.count_distinct(F.when(F.col("_country").isin(list(countries)), F.col("_country"))).alias("watch_countries"),
-        F.count_distinct(F.when(F.col("_bank").isin(list(banks)), F.col("_bank"))).alias("watch_banks"))
+        F.count_distinct(F.when(F.col("_bank").isin(list(banks)), F.col("_bank"))).alias("watch_banks"),
+        F.count_if(F.col("_express")).alias("express_loads"))
+
+
+def payin_risk_features(spark: SparkSession, root: str, countries=WATCHED_COUNTRIES,
+                        banks=WATCHED_BANKS) -> DataFrame:
+    """Distinct payer countries, watched countries and watched banks per company."""
+    agg = _payin_aggregates(Tables(spark, root), countries, banks)
+    return agg.select("company_id", "payer_countries", "watch_countries", "watch_banks")
 
 
 _POPULATION_SQL = """
@@ -80,14 +88,9 @@ FROM p GROUP BY 1
 """
 
 
-def load_velocity(spark: SparkSession, root: str, as_of: str = "2024-01-01") -> DataFrame:
-    """Express loads, months since activation and express loads per month."""
-    t = Tables(spark, root)
+def _velocity(t: Tables, loads: DataFrame, as_of: str) -> DataFrame:
     pop = risk_population(t.companies).select(F.col("id").alias("company_id"), activation_date().alias("_act"))
-    v = jsonfn.parse("payload")
-    loads = (t.payins.groupBy("company_id")
-             .agg(F.count_if(jsonfn.is_json_true(v, "$.express")).alias("express_loads")))
-    j = pop.join(loads, "company_id", "inner")
+    j = pop.join(loads.select("company_id", "express_loads"), "company_id", "inner")
     tenure = F.coalesce(month_index(F.lit(as_of).cast("date")) - month_index("_act"), F.lit(0)).cast("bigint")
     j = j.withColumn("tenure_months", tenure)
     per_month = F.when(F.col("tenure_months") > 0,
@@ -97,6 +100,12 @@ def load_velocity(spark: SparkSession, root: str, as_of: str = "2024-01-01") ->
                     per_month.cast("decimal(38,1)").alias("loads_per_month"))
 
 
+def load_velocity(spark: SparkSession, root: str, as_of: str = "2024-01-01") -> DataFrame:
+    """Express loads, months since activation and express loads per month."""
+    t = Tables(spark, root)
+    return _velocity(t, _payin_aggregates(t), as_of)
+
+
 LOAD_VELOCITY_SQL = f"""
 WITH {_POPULATION_SQL},
 l AS (
@@ -190,15 +199,17 @@ WHERE coalesce(c.n, 0) > 0 OR coalesce(k.n, 0) > 0
 """
 
 
-def company_risk_score(spark: SparkSession, root: str, weights=RISK_WEIGHTS) -> DataFrame:
+def company_risk_score(spark: SparkSession, root: str, weights=RISK_WEIGHTS,
+                       as_of: str = "2024-01-01") -> DataFrame:
     """The eleven risk features per population company and their weighted sum."""
     t = Tables(spark, root)
     pop = _population_ids(t)
-    pay = payin_risk_features(spark, root).select(
+    payins = _payin_aggregates(t)
+    pay = payins.select(
         "company_id", F.col("payer_countries").alias("diff_iban_countries"),
         F.col("payer_countries").alias("diff_countries"), F.col("watch_countries").alias("watch_ibans"),
         "watch_banks")
-    vel = load_velocity(spark, root)
+    vel = _velocity(t, payins, as_of)
     con = contact_risk(spark, root)
     spe = spend_risk(spark, root).select("company_id", F.col("watch_countries").alias("watch_exp_countries"),
                                          "watch_categories")
