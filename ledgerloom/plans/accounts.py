@@ -91,3 +91,48 @@ def pending_reviews(spark: SparkSession, root: str, home: str = HOME_COUNTRY) ->
     j = comp.join(addr, "company_id")
     return j.select("company_id", "name", "country", "stage",
                     F.coalesce(F.col("stage") < 5, F.lit(True)).alias("review_pending"))
+
+
+# Lifecycle stages and profile roles kept by default in owner activity.
+ACTIVITY_STAGES = ("5", "6", "7", "8")
+ACTIVITY_ROLES = (0, 1, 2, 3)
+
+
+def owner_activity(records: DataFrame, companies: DataFrame, users: DataFrame, profiles: DataFrame,
+                   stages=ACTIVITY_STAGES, roles=ACTIVITY_ROLES) -> DataFrame:
+    """Attach the CRM owner (account manager) and the owner's user profile to logged records.
+
+    ``records`` holds (record_id, company_id, kind, at), such as calls and
+    deployments. Records of companies outside the chosen stages, or whose
+    owner profile has another role, are left out; repeats collapse.
+    """
+    stage = jsonfn.stage_digit("flags")
+    comp = (companies.select(F.col("id").alias("company_id"), "manager_id", "owner_id", stage.alias("stage"))
+            .where(F.col("stage").isin(list(stages))))
+    managers = users.select(F.col("id").alias("manager_id"), F.col("email").alias("manager_email"))
+    owner_profiles = (profiles.select(F.col("user_id").alias("owner_id"), "company_id",
+                                      F.col("id").alias("owner_profile_id"), "role")
+                      .where(F.col("role").isin(list(roles))))
+    j = (records.join(comp, "company_id").join(managers, "manager_id", "left")
+         .join(owner_profiles, ["owner_id", "company_id"]))
+    return j.select("record_id", "kind", "at", "company_id", "stage", "manager_id", "manager_email",
+                    "owner_profile_id", "role").distinct()
+
+
+def partner_call_counts(calls: DataFrame, until: str) -> DataFrame:
+    """Distinct e-mail addresses in call payloads per method and call time, summed per method.
+
+    ``calls`` holds (method, called_at, payload) with the addresses in the
+    payload's ``email`` field or ``emails`` array. Calls after ``until`` are
+    left out.
+    """
+    v = jsonfn.parse("payload")
+    one = jsonfn.text_field(v, "$.email")
+    many = F.try_variant_get(v, "$.emails", "array<string>")
+    emails = F.array_compact(F.array_union(F.coalesce(many, F.array().cast("array<string>")),
+                                           F.array(one)))
+    c = (calls.where(F.col("called_at") <= F.lit(until).cast("timestamp_ntz"))
+         .select("method", "called_at", F.explode_outer(emails).alias("email")))
+    per_call = c.groupBy("method", "called_at").agg(F.count_distinct("email").alias("emails"))
+    return per_call.groupBy("method").agg(F.count(F.lit(1)).alias("call_times"),
+                                          F.sum("emails").cast("bigint").alias("emails"))
