@@ -210,3 +210,26 @@ PENDING_CARD_EXPENSES_SQL = """
 SELECT id, card_id, merchant_id, created_at FROM card_expenses ce
 WHERE NOT EXISTS (SELECT 1 FROM expenses e WHERE e.source_type = 'CardExpense' AND e.source_id = ce.id)
 """
+
+
+def expense_reextractions(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger ids extracted more than once with different content.
+
+    Per id held by two or more distinct rows: how many versions, the first
+    and last update time, and whether the amount changed between versions.
+    Exact repeats of one row count as one version.
+    """
+    e = Tables(spark, root).expenses.where(F.col("id").isNotNull()).distinct()
+    per_id = e.groupBy("id").agg(
+        F.count(F.lit(1)).alias("versions"), F.min("updated_at").alias("first_updated_at"),
+        F.max("updated_at").alias("last_updated_at"),
+        (F.count_distinct(F.coalesce(F.col("amount").cast("string"), F.lit("null"))) > 1).alias("amount_changed"))
+    return per_id.where(F.col("versions") > 1)
+
+
+EXPENSE_REEXTRACTIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM expenses WHERE id IS NOT NULL)
+SELECT id, count(*) AS versions, min(updated_at) AS first_updated_at, max(updated_at) AS last_updated_at,
+  count(DISTINCT coalesce(CAST(amount AS VARCHAR), 'null')) > 1 AS amount_changed
+FROM d GROUP BY id HAVING count(*) > 1
+"""

@@ -744,3 +744,22 @@ SELECT CAST(row_number() OVER (ORDER BY fleet_cards DESC, company_id) AS INTEGER
   top.company_id, co.name AS company_name, fleet_cards
 FROM top LEFT JOIN companies co ON co.id = top.company_id
 """
+
+
+def brand_spellings(spark: SparkSession, root: str, aliases=DEFAULT_MERCHANT_ALIASES) -> DataFrame:
+    """Per canonical merchant name: how many merchants and raw spellings fold into it.
+
+    Keeps the alias list honest: a canonical name with many spellings is
+    working; a raw name that stays on its own may need an alias.
+    """
+    m = Tables(spark, root).merchants.where(F.col("name").isNotNull())
+    return (m.groupBy(fold_merchant("name", aliases).alias("merchant"))
+            .agg(F.count_distinct("id").alias("merchants"), F.count_distinct("name").alias("spellings")))
+
+
+BRAND_SPELLINGS_SQL = f"""
+SELECT merchant, count(DISTINCT id) AS merchants, count(DISTINCT name) AS spellings
+FROM (SELECT id, name, {_alias_case_sql()} AS merchant FROM (SELECT id, name, name AS merchant_name FROM merchants
+      WHERE name IS NOT NULL))
+GROUP BY 1
+"""
