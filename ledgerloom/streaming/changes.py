@@ -173,14 +173,67 @@ def run_apply(spark: SparkSession, source: str, log: str, reject_out: str, check
     q.awaitTermination()
 
 
+def _latest_snapshot(spark: SparkSession, log: str) -> tuple[int, str] | None:
+    from ledgerloom.sources.store import exists, list_dirs
+    base = f"{log.rstrip('/')}_snapshots"
+    done = [d for d in list_dirs(spark, base)
+            if d.startswith("upto=") and exists(spark, f"{base}/{d}/_SUCCESS")]
+    if not done:
+        return None
+    upto = max(int(d.split("=", 1)[1]) for d in done)
+    return upto, f"{base}/upto={upto}"
+
+
+def _resolved_rows(spark: SparkSession, log: str) -> DataFrame:
+    """Snapshot rows plus log batches after it (partition pruning on the batch number)."""
+    snap = _latest_snapshot(spark, log)
+    try:
+        rows = spark.read.parquet(log)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            rows = spark.createDataFrame([], _CURRENT + ", batch bigint")
+        else:
+            raise
+    if snap is None:
+        return rows.drop("batch")
+    upto, path = snap
+    newer = rows.where(F.col("batch") > upto).drop("batch")
+    return spark.read.parquet(path).unionByName(newer)
+
+
 def current_table(spark: SparkSession, log: str) -> DataFrame:
     """Resolve the change log to one row per key; keys whose winner is a delete are absent."""
-    rows = _read_batches(spark, log, _CURRENT)
-    win = latest_per_key(rows)
+    win = latest_per_key(_resolved_rows(spark, log))
     return win.where(F.col("op") != "d").drop("op").select(
         "table_name", "id", "company_id", "status", "amount", "currency", "updated_at", "lsn")
 
 
+def compact_log(spark: SparkSession, log: str) -> str | None:
+    """Write the resolved winners (deletes included) up to the newest batch as a snapshot.
+
+    Nothing is removed: readers switch to the newest complete snapshot and
+    read only the batches written after it.
+    """
+    try:
+        logged = spark.read.parquet(log)
+    except Exception:
+        return None
+    upto = logged.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    snap = _latest_snapshot(spark, log)
+    if snap is not None and snap[0] >= upto:
+        return snap[1]
+    rows = logged.where(F.col("batch") <= upto)
+    if snap is not None:
+        rows = rows.where(F.col("batch") > snap[0]).drop("batch").unionByName(spark.read.parquet(snap[1]))
+    else:
+        rows = rows.drop("batch")
+    path = f"{log.rstrip('/')}_snapshots/upto={upto}"
+    latest_per_key(rows).write.mode("overwrite").parquet(path)
+    return path
+
+
 def apply_change_stream(spark: SparkSession, root: str, work: str | None = None,
                         apply_deletes: bool = False) -> DataFrame:
     """Current copies of cards and expenses kept from the change topic."""

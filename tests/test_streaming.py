@@ -49,6 +49,13 @@ def test_apply_changes_survives_replays_late_events_and_restarts(spark, workdir)
     changes.run_apply(spark, landing, f"{base}/log", f"{base}/rej", f"{base}/ck")
     again = {(r.table_name, r.id): tuple(r) for r in changes.current_table(spark, f"{base}/log").collect()}
     assert again == {k: tuple(v) for k, v in cur.items()}
+    assert changes.compact_log(spark, f"{base}/log") is not None
+    compacted = {(r.table_name, r.id): tuple(r) for r in changes.current_table(spark, f"{base}/log").collect()}
+    assert compacted == again
+    _land(spark, landing, _rows([_event("cards", "u", "b", 50, status="4")], 200), "part3")
+    changes.run_apply(spark, landing, f"{base}/log", f"{base}/rej", f"{base}/ck")
+    after = {(r.table_name, r.id): r for r in changes.current_table(spark, f"{base}/log").collect()}
+    assert after[("cards", "b")].status == 4 and after[("cards", "a")].status == 3
     one_shot = f"{workdir}/apply_once"
     changes.run_apply(spark, landing, f"{one_shot}/log", f"{one_shot}/rej", f"{one_shot}/ck", apply_deletes=True)
     deleted = {(r.table_name, r.id) for r in changes.current_table(spark, f"{one_shot}/log").collect()}
