@@ -7,6 +7,7 @@ calls Python per row.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,10 +29,24 @@ PRIVATE_ADDRESS_TYPES = ("User", "BeneficialOwner", "CardShipping")
 
 
 def session_secret(spark: SparkSession, secret: str | None = None) -> str:
-    """The masking secret: the argument, else the session setting."""
-    if secret is not None:
-        return secret
-    return spark.conf.get(SECRET_CONF, DEVELOPMENT_SECRET)
+    """The masking secret: the argument, else the session setting.
+
+    The secret is added to ``spark.sql.redaction.string.regex`` so that plan
+    text (explain output, event logs) shows a placeholder instead of it.
+    """
+    key = secret if secret is not None else spark.conf.get(SECRET_CONF, DEVELOPMENT_SECRET)
+    redact(spark, key)
+    return key
+
+
+def redact(spark: SparkSession, text: str) -> None:
+    """Make Spark replace ``text`` wherever it prints plans."""
+    current = spark.conf.get("spark.sql.redaction.string.regex", None)
+    pattern = re.escape(text)
+    if not current:
+        spark.conf.set("spark.sql.redaction.string.regex", pattern)
+    elif pattern not in current.split("|"):
+        spark.conf.set("spark.sql.redaction.string.regex", f"{current}|{pattern}")
 
 
 def pseudonymize(df: DataFrame, columns, secret: str) -> DataFrame:

@@ -48,3 +48,13 @@ def test_boundary_counts(spark):
                   units_between_boundaries("hour", "a", "b").alias("h"),
                   units_between_boundaries("minute", "a", "b").alias("mi")).first()
     assert (r.m, r.h, r.mi) == (1, 1, 1)
+
+
+def test_secret_is_redacted_from_plans(spark, small):
+    from ledgerloom.plans.ledger_quality import pseudonymize_users
+    # A made-up secret for the test.
+    df = pseudonymize_users(spark, small, secret="s3cr3t-for-tests")
+    jvm = spark.sparkContext._jvm
+    plan = jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "extended")
+    assert "s3cr3t-for-tests" not in plan
+    assert df.count() > 0
