@@ -162,13 +162,19 @@ def company_churn_classifier(spark: SparkSession, root: str, fraction: float = 1
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / max(n, 1),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=200, tol=1e-9)
     model = lr.fit(train.withColumn("label", F.col("label").cast("double")))
-    target = model_dir or _model_dir(spark)
-    if target:
-        model.write().overwrite().save(target)
     scored = model.transform(data)
     prob = vector_to_array("probability")[1]
-    return scored.select("company_id", "split", F.col("label").cast("int"), prob.alias("probability"),
-                         (prob >= 0.5).cast("int").alias("prediction"))
+    out = scored.select("company_id", "split", F.col("label").cast("int"), prob.alias("probability"),
+                        (prob >= 0.5).cast("int").alias("prediction"))
+    target = model_dir or _model_dir(spark)
+    if target:
+        model.write().overwrite().save(f"{target}/model")
+        coefficients = [("intercept", float(model.intercept))] + [
+            (name, float(c)) for name, c in zip(features, model.coefficients)]
+        spark.createDataFrame(coefficients, "term string, coefficient double") \
+            .write.mode("overwrite").parquet(f"{target}/coefficients")
+        accuracy_table(out).write.mode("overwrite").parquet(f"{target}/accuracy")
+    return out
 
 
 def _model_dir(spark: SparkSession) -> str | None:

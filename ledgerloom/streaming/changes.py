@@ -241,7 +241,24 @@ def apply_change_stream(spark: SparkSession, root: str, work: str | None = None,
     base = work or shared_dir(spark, "apply-changes")
     run_apply(spark, f"{root.rstrip('/')}/change_events.parquet", f"{base}/log", f"{base}/rejects",
               f"{base}/_checkpoint", apply_deletes)
-    return current_table(spark, f"{base}/log")
+    return publish_current_tables(spark, f"{base}/log", f"{base}/tables", SOURCE_TABLES)
+
+
+# Source tables kept current from the change topic.
+SOURCE_TABLES = ("cards", "expenses")
+
+
+def publish_current_tables(spark: SparkSession, log: str, target: str, tables=SOURCE_TABLES) -> DataFrame:
+    """Write each source table's current copy as a new version in ``target``; return them read back."""
+    from ledgerloom.sources.store import TableStore
+    store = TableStore(spark, target)
+    current = current_table(spark, log)
+    out = None
+    for name in tables:
+        store.write(name, current.where(F.col("table_name") == name))
+        part = store.read(name)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # --------------------------------------------------------------------------
