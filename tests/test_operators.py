@@ -94,3 +94,11 @@ def test_both_percentile_paths_agree(spark):
     for g in fast:
         assert fast[g][1] == ranked[g][1]
         assert all(abs(a - b) < 1e-9 for a, b in zip(fast[g][2:], ranked[g][2:]))
+
+
+def test_window_paths_agree(spark):
+    rows = [("k%d" % (i % 3), i // 3, float(i)) for i in range(90)] + [(None, 5, 1.0), ("k0", None, 2.0)]
+    df = spark.createDataFrame(rows, "k string, o long, v double")
+    plain = previous_values(df, ["k"], ["o"], ["v"]).orderBy("k", "o").collect()
+    bucketed = previous_values(df, ["k"], ["o"], ["v"], max_rows_per_task=0).orderBy("k", "o").collect()
+    assert [tuple(r) for r in plain] == [tuple(r) for r in bucketed]
