@@ -57,6 +57,10 @@ DEFAULT_MERCHANT_ALIASES = (
 )
 
 
+# Merchant attributes available to merchant-keyed reports.
+MERCHANT_COLUMNS = ("merchant_name", "merchant_country", "category_code", "pos")
+
+
 def _in(col: str, values) -> F.Column:
     """Membership as a flag: NULL values are not members."""
     return F.coalesce(F.col(col).isin(list(values)), F.lit(False))
@@ -172,9 +176,11 @@ def spend_by_period(spark: SparkSession, root: str, grain: str = "month",
     """Standard measures per month or year, optionally split by one merchant column."""
     t = Tables(spark, root)
     seg = t.merchants.where(F.col("category_code").isin(list(categories))) if categories is not None else None
-    p = merchant_partials(t, [period_label("created_at", grain).alias("period")], start, end, seg)
-    keys = ["period"] + ([split] if split else [])
-    return p.groupBy(*keys).agg(*partial_measures())
+    keys = [period_label("created_at", grain).alias("period")]
+    if split and split not in MERCHANT_COLUMNS:
+        keys.append(F.col(split))
+    p = merchant_partials(t, keys, start, end, seg)
+    return p.groupBy("period", *([split] if split else [])).agg(*partial_measures())
 
 
 SPEND_BY_PERIOD_SQL = f"""

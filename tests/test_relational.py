@@ -76,3 +76,14 @@ def test_partner_calls_and_owner_activity(spark):
                                  "record_id string, company_id string, kind string, at timestamp_ntz")
     rows = owner_activity(recs, companies, users, profiles).collect()
     assert [(r.record_id, r.manager_email, r.owner_profile_id) for r in rows] == [("r1", "m@x.example", "p1")]
+
+
+def test_spend_by_period_splits_by_ledger_columns(spark, small):
+    from ledgerloom.plans.reports import spend_by_period
+    from ledgerloom.plans.spine import card_spend
+    from ledgerloom.sources.tables import Tables
+    got = {(r.period, r.currency): (r.volume, r["count"])
+           for r in spend_by_period(spark, small, grain="year", split="currency").collect()}
+    s = card_spend(Tables(spark, small)).groupBy(F.date_format("created_at", "yyyy").alias("period"), "currency") \
+        .agg(F.round(F.sum("spend"), 2).alias("v"), F.count("spend").alias("n")).collect()
+    assert got == {(r.period, r.currency): (r.v, r.n) for r in s}
