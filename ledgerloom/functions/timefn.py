@@ -40,17 +40,28 @@ def months_between_boundaries(start: Column | str, end: Column | str) -> Column:
     return month_index(end) - month_index(start)
 
 
-def _epoch_seconds(c: Column) -> Column:
-    return F.unix_seconds(F.to_timestamp(c))
+def _unit_index(c: Column, unit: str) -> Column:
+    """Whole hours, minutes or seconds since 1970-01-01 00:00 from calendar fields.
+
+    Built from the date and the clock fields, so zone-less timestamps give
+    the same answer in any session time zone, daylight-saving days included.
+    """
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    hours = days * 24 + F.hour(c)
+    if unit == "hour":
+        return hours
+    minutes = hours * 60 + F.minute(c)
+    if unit == "minute":
+        return minutes
+    return minutes * 60 + F.floor(F.second(c))
 
 
 def units_between_boundaries(unit: str, start: Column | str,
                              end: Column | str) -> Column:
-    """Hour or minute boundaries crossed: truncate both ends, then subtract."""
-    size = {"hour": 3600, "minute": 60, "second": 1}[unit]
-    s = F.date_trunc(unit, _c(start))
-    e = F.date_trunc(unit, _c(end))
-    return ((_epoch_seconds(e) - _epoch_seconds(s)) / F.lit(size)).cast("bigint")
+    """Hour, minute or second boundaries crossed from ``start`` to ``end``."""
+    if unit not in ("hour", "minute", "second"):
+        raise ValueError(f"unknown unit {unit!r}")
+    return (_unit_index(_c(end), unit) - _unit_index(_c(start), unit)).cast("bigint")
 
 
 def half_open(c: Column | str, start: str | None, end: str | None) -> Column:

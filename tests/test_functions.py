@@ -58,3 +58,15 @@ def test_secret_is_redacted_from_plans(spark, small):
     plan = jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "extended")
     assert "s3cr3t-for-tests" not in plan
     assert df.count() > 0
+
+
+def test_boundaries_do_not_depend_on_session_zone(spark):
+    df = spark.sql("""SELECT TIMESTAMP_NTZ '2023-03-26 01:59:00' AS a, TIMESTAMP_NTZ '2023-03-26 03:01:00' AS b""")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+        r = df.select(units_between_boundaries("hour", "a", "b").alias("h"),
+                      units_between_boundaries("minute", "a", "b").alias("m")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (r.h, r.m) == (2, 62)
