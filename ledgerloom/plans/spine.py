@@ -84,11 +84,6 @@ class Segment:
         return cond
 
 
-def measures(spend: Column | str = "spend", prefix: str = "") -> list[Column]:
-    """The standard measures: rounded volume, non-null count, rounded mean."""
-    return standard_measures(spend, prefix)
-
-
 # The spine in DuckDB, reused by the reference SQL of the spend reports.
 SPINE_SQL = """
 spine AS (
@@ -107,8 +102,8 @@ def exact_mean(s: Column) -> Column:
                         F.count(s).cast("decimal(12,0)"))
 
 
-def standard_measures(spend: Column | str = "spend", prefix: str = "") -> list[Column]:
-    """Volume, count and mean with an exact half-up rounded mean."""
+def measures(spend: Column | str = "spend", prefix: str = "") -> list[Column]:
+    """The standard measures: volume and mean rounded half up to 2 decimals, non-null count."""
     s = F.col(spend) if isinstance(spend, str) else spend
     return [
         F.round(F.sum(s), 2).cast("decimal(38,2)").alias(f"{prefix}volume"),
