@@ -47,14 +47,17 @@ def active_census(spark: SparkSession, root: str, as_of: str = "2024-01-01") ->
                                 & (F.col("ended_at").isNull() | (F.col("ended_at") >= ts)))
     cards = t.cards.where(F.col("deleted_at").isNull()
                           & (F.col("disable_at").isNull() | (F.col("disable_at") >= ts)))
-    holders = cards.select("company_id", F.col("user_profile_id").alias("id")).where(F.col("id").isNotNull())
-    with_card = profiles.join(holders, ["company_id", "id"], "left_semi")
+    holders = (cards.select("company_id", F.col("user_profile_id").alias("id"))
+               .where(F.col("id").isNotNull()).distinct().withColumn("_card", F.lit(True)))
+    flagged = profiles.select("company_id", "id", "role").join(holders, ["company_id", "id"], "left")
+    people = flagged.groupBy("company_id").agg(
+        F.count_distinct("id").alias("live_profiles"),
+        F.count_distinct(F.when(F.col("role") == 1, F.col("id"))).alias("managers"),
+        F.count_distinct(F.when(F.col("_card"), F.col("id"))).alias("with_card"))
     parts = [
-        _count_per_company(profiles, "id", "live_profiles"),
-        _count_per_company(profiles.where(F.col("role") == 1), "id", "managers"),
+        people,
         _count_per_company(licences, "id", "live_licences"),
         _count_per_company(cards, "id", "live_cards"),
-        _count_per_company(with_card, "id", "with_card"),
     ]
     out = t.companies.select(F.col("id").alias("company_id"))
     for p in parts:
