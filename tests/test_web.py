@@ -41,3 +41,14 @@ def test_split_and_resolve_addresses(spark):
     res = address_parts(parts).select(resolve_parts().alias("r")).collect()
     assert res[0].r.city == "Paris" and res[0].r.street == "Rue De La Paix"
     assert res[2].r.street == "7 Chemin Du Lac"
+
+
+def test_enrichment_is_incremental(spark, small, workdir):
+    from ledgerloom.plans.web import enrich_new_listings
+    first = enrich_new_listings(spark, small, target=f"{workdir}/listings")
+    n = first.count()
+    assert n > 0 and first.select("listing_id").distinct().count() == n
+    second = enrich_new_listings(spark, small, target=f"{workdir}/listings")
+    assert second.count() == 0
+    from ledgerloom.sources.store import TableStore
+    assert TableStore(spark, f"{workdir}/listings").read("enriched").count() == n
