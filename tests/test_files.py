@@ -42,3 +42,20 @@ def test_string_records_and_catalog(spark, small):
     assert (r.a, r.b, r.c) == ("1", "x", None)
     cols = catalog_columns(spark, {"licenses": Tables(spark, small).licenses}).collect()
     assert [c.column_name for c in cols][:3] == ["id", "company_id", "user_profile_id"]
+
+
+def test_export_writes_gzip_csv_with_header_and_empty_nulls(spark, workdir):
+    import glob
+    import gzip
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("a", None, " padded "), ("b", "x", "")], "k string, v string, w string")
+    files.export_csv(df, f"{workdir}/out")
+    parts = glob.glob(f"{workdir}/out/*.csv.gz")
+    assert parts
+    lines = [ln for p in parts for ln in gzip.open(p, "rt").read().splitlines()]
+    assert lines.count("k,v,w") == len(parts)
+    assert "a,, padded " in lines
+    back = files.read_exported_csv(spark, f"{workdir}/out", df.schema)
+    # Empty fields are read back as NULL, empty text included.
+    assert sorted(tuple(r) for r in back.collect()) == [("a", None, " padded "), ("b", "x", None)]
+    assert back.where(F.col("v").isNull()).count() == 1
