@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import jsonfn
 from ledgerloom.functions.timefn import month_index
 from ledgerloom.plans.census import activation_date
-from ledgerloom.plans.spine import card_spend
+from ledgerloom.operators.relational import left_join_nonnull
+from ledgerloom.plans.spine import CARD_EXPENSE
 from ledgerloom.sources.tables import Tables
 
 # Payer and invoice countries under watch.
@@ -166,20 +167,25 @@ FROM f JOIN k ON f.company_id = k.company_id WHERE f.free_mail + k.odd_carriers
 
 def spend_risk(spark: SparkSession, root: str, countries=WATCHED_COUNTRIES,
                categories=WATCHED_CATEGORIES) -> DataFrame:
-    """Distinct watched invoice countries and merchant categories in a company's spend."""
+    """Distinct watched invoice countries and merchant categories in a company's spend.
+
+    One pass over the population's ledger rows: card rows are left-joined to
+    the card transactions of watched-category merchants only, so the card
+    side of the join is small, and both counts come from one aggregation.
+    """
     t = Tables(spark, root)
     pop = _population_ids(t)
-    country = F.upper(F.trim("invoice_country"))
-    c = (t.expenses.join(pop, "company_id", "left_semi")
-         .groupBy("company_id").agg(F.count_distinct(F.when(country.isin(list(countries)), country))
-                                    .alias("watch_countries")))
-    k = (card_spend(t).join(pop, "company_id", "left_semi")
-         .groupBy("company_id").agg(F.count_distinct(F.when(F.col("category_code").isin(list(categories)),
-                                                            F.col("category_code"))).alias("watch_categories")))
-    j = pop.join(c, "company_id", "left").join(k, "company_id", "left")
-    j = j.select("company_id", F.coalesce("watch_countries", F.lit(0)).alias("watch_countries"),
-                 F.coalesce("watch_categories", F.lit(0)).alias("watch_categories"))
-    return j.where((F.col("watch_countries") > 0) | (F.col("watch_categories") > 0))
+    watched = (t.merchants.where(F.col("category_code").isin(list(categories)))
+               .select(F.col("id").alias("merchant_id"), "category_code"))
+    card = t.card_expenses.select(F.col("id").alias("_ce_id"), "merchant_id").join(watched, "merchant_id")
+    e = (t.expenses.join(pop, "company_id", "left_semi")
+         .select("company_id", F.upper(F.trim("invoice_country")).alias("_country"),
+                 F.when(F.col("source_type") == CARD_EXPENSE, F.col("source_id")).alias("_src")))
+    j = left_join_nonnull(e, card.select("_ce_id", "category_code"), "_src", "_ce_id")
+    agg = j.groupBy("company_id").agg(
+        F.count_distinct(F.when(F.col("_country").isin(list(countries)), F.col("_country"))).alias("watch_countries"),
+        F.count_distinct("category_code").alias("watch_categories"))
+    return agg.where((F.col("watch_countries") > 0) | (F.col("watch_categories") > 0))
 
 
 SPEND_RISK_SQL = f"""
