@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.session import shared_dir
@@ -22,10 +22,9 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def word_count(text):
+def word_count(text: Column) -> Column:
     """Number of maximal runs of characters outside ``BLANKS``; 0 for NULL."""
-    squeezed = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\x20\x09-\x0D]+", "w")
-    return F.length(F.regexp_replace(squeezed, f"{BLANKS}+", "")).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def components(edges: DataFrame) -> DataFrame:
