@@ -1,126 +1,92 @@
-"""Document fingerprints that tell which paragraphs two versions differ in.
+"""Document fingerprints that tell how many paragraphs two versions differ in.
 
 A fingerprint is an invertible Bloom lookup table: every paragraph, cut at the
 ends of its sentences, is hashed into one cell of each of three rows. A cell
 holds a count, the combined digests and the combined check digests. Cells of
 two versions are subtracted, which cancels what they share. A cell left with
 one digest gives it away; taking it out of its other cells opens further ones.
-If the table is too small for the difference, larger ones are tried, split by
-digest so that each stays small. Everything runs in Spark's own functions.
+
+The fingerprint that is written has a few cells. To compare two versions, both
+get tables sized by their numbers of pieces, and pairs whose difference stays
+hidden are tried again with larger tables. Everything runs in Spark's own
+functions; the cells of a pair stay in the task that holds its texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Cells in each of the three rows of a fingerprint.
-CELLS = 8
-# Rounds of taking single digests out of a table.
-ROUNDS = 8
-# Row lengths of the larger tables tried in turn for each part of a difference.
-LARGER = (16, 64, 1024, 65536)
-# Pieces of a part on average.
-PART = 12
+from ledgerloom.llm.shared import saved
 
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
+# Cells in each of the three rows of a written fingerprint.
+CELLS = 4
+# Steps of taking single digests out of a table, one row of cells after another.
+STEPS = 9
 
 
 def digests(text: Column) -> Column:
     """Distinct digests of a text's pieces: lines, cut at the ends of sentences."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\n.!?]+[.!?]*"), F.lit(0))
+    pieces = F.regexp_extract_all(text, F.lit(r"[^\n.!?]+[.!?]*"), F.lit(0))
     return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(F.trim(p))))
 
 
-def _cell(digest: Column, row: Column, cells: int) -> Column:
-    """The cell of a digest in a row, from bits of its own for each row."""
-    return F.pmod(F.shiftrightunsigned(digest, 16) * (row * 2 + 1) + F.shiftrightunsigned(digest, 40) * row, F.lit(cells).cast("long"))
-
-
-def _empty() -> Column:
-    return F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
-
-
-def _added(cell: Column, n: Column, key: Column, check: Column) -> Column:
-    return F.struct((cell["n"] + n).alias("n"), cell["key"].bitwiseXOR(key).alias("key"), cell["check"].bitwiseXOR(check).alias("check"))
-
-
-def sketch(found: Column, cells: int = CELLS) -> Column:
-    """The three rows of cells of an array of digests, one row after another."""
-    def fill(i: Column) -> Column:
-        row, at = F.floor(i / cells), i % cells
-        return F.aggregate(F.filter(found, lambda d: _cell(d, row, cells) == at), _empty(),
-                           lambda cell, d: _added(cell, F.lit(1), d, F.xxhash64(d)))
-    return F.transform(F.sequence(F.lit(0), F.lit(3 * cells - 1)), fill)
-
-
-def subtract(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: F.struct(
-        (x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"), x["check"].bitwiseXOR(y["check"]).alias("check")))
-
-
-def peel(table: Column, cells: int = CELLS) -> Column:
-    """The digests in a difference (``n`` 1: only in the first version, -1: only in the second), NULL if some stay hidden."""
-    none = F.filter(F.transform(F.array(F.lit(0)), lambda _: _empty()), lambda c: c["n"] != 0)
-
-    def single(state: Column) -> Column:
-        return F.array_distinct(F.filter(state["table"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"])))
+def cell(digest: Column, row: int, cells: Column) -> Column:
+    """The place of a digest in a row of a table whose rows have ``cells`` cells."""
+    return F.pmod(F.xxhash64(digest, F.lit(row)), cells) + cells * row
 
-    def without(state: Column, out: Column) -> Column:
-        def clean(cell: Column, i: Column) -> Column:
-            row, at = F.floor(i / cells), i % cells
-            return F.aggregate(F.filter(out, lambda c: _cell(c["key"], row, cells) == at), cell,
-                               lambda left, c: _added(left, -c["n"], c["key"], c["check"]))
-        return F.when(F.size(out) == 0, state).otherwise(F.struct(
-            F.transform(state["table"], clean).alias("table"), F.concat(state["found"], out).alias("found")))
 
-    last = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(table.alias("table"), none.alias("found")),
-                       lambda state, _: _let(single(state), lambda out: without(state, out)))
-    return _let(last, lambda s: F.when(~F.exists(s["table"], lambda c: (c["n"] != 0) | (c["key"] != 0)), s["found"]))
+def fingerprint(found: Column) -> Column:
+    """The fixed small table of an array of digests as text: count and combined digest of each cell."""
+    def fill(row: int, at: int) -> Column:
+        inside = F.filter(found, lambda d: F.shiftrightunsigned(d, 2 * row).bitwiseAND(F.lit(CELLS - 1)) == at)
+        return F.concat(F.hex(F.size(inside)), F.lit("."), F.hex(F.aggregate(inside, F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(d))))
+    return F.lower(F.concat_ws(",", *(fill(row, at) for row in range(3) for at in range(CELLS))))
 
 
-def difference_size(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
-    """How many digests the versions don't share: from their fingerprints, else from larger tables of ``a`` and ``b``."""
-    def part(x: Column, y: Column) -> Column:
-        tries = [F.size(peel(subtract(sketch(x, cells), sketch(y, cells)), cells)) for cells in LARGER]
-        # size() of NULL is -1 or NULL, depending on the session.
-        return F.coalesce(*(F.when(t >= 0, t) for t in tries))
+def differences(rows: DataFrame, scale: int) -> DataFrame:
+    """``info``, and how many digests ``a`` doesn't share with ``e`` and with ``b``: ``edited``, ``next``.
 
-    def within(x: Column, parts: Column, p: Column, shift: int) -> Column:
-        return F.filter(x, lambda d: F.pmod(F.shiftrightunsigned(d, shift), parts) == p)
-
-    def larger() -> Column:
-        # Parts of parts, so that a very long text isn't searched once for each of its small parts.
-        parts = F.ceil(F.sqrt((F.size(a) + F.size(b)) / F.lit(float(PART)))).cast("long")
-
-        def coarse(p: Column) -> Column:
-            def fine(pair: Column) -> Column:
-                sizes = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda q: part(within(pair["x"], parts, q, 32), within(pair["y"], parts, q, 32)))
-                return F.aggregate(sizes, F.lit(0), lambda total, n: total + n)
-            return _let(F.struct(within(a, parts, p, 3).alias("x"), within(b, parts, p, 3).alias("y")), fine)
-        return F.aggregate(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), coarse), F.lit(0), lambda total, n: total + n)
-
-    return _let(peel(subtract(table_a, table_b)), lambda found: F.when(found.isNotNull(), F.size(found)).otherwise(larger()))
-
-
-def likeness(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
-    """Share of the two versions' pieces that both have; 1 for two empty texts."""
-    both = F.size(a) + F.size(b)
-    return _let(difference_size(a, b, table_a, table_b), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
-
-
-def written(table: Column) -> Column:
-    """A fingerprint as text: count and digest of each cell in hexadecimal."""
-    return F.lower(F.array_join(F.transform(table, lambda c: F.concat(F.hex(c["n"]), F.lit("."), F.hex(c["key"]))), ","))
+    ``hidden`` counts the cells that stay undecided; if it isn't 0, the numbers
+    are too low. Rows with the same ``at`` have to be in one task already.
+    """
+    def signed(pair: int, n: int, found: str, other: str) -> Column:
+        cells = (F.size("a") + F.size(other)).cast("long") * scale + 16
+        return F.transform(found, lambda d: F.struct(
+            F.lit(pair).alias("pair"), cells.alias("cells"), F.lit(n).cast("long").alias("n"), d.alias("key")))
+
+    own = F.array(F.struct(F.lit(-1).alias("pair"), F.lit(1).cast("long").alias("cells"), F.lit(1).cast("long").alias("n"), F.lit(0).cast("long").alias("key")))
+    each = rows.select("at", "rank", "info", F.explode(F.concat(
+        signed(0, 1, "a", "e"), signed(0, -1, "e", "e"), signed(1, 1, "a", "b"), signed(1, -1, "b", "b"), own)).alias("x"))
+    each = each.select("at", "rank", F.when(F.col("x.pair") == -1, F.col("info")).alias("info"), "x.*")
+    places = F.array(*(cell(F.col("key"), row, F.col("cells")) for row in range(3)))
+    table = each.withColumn("cell", F.explode(F.when(F.col("pair") == -1, F.array(F.lit(-1).cast("long"))).otherwise(places)))
+    table = table.withColumn("check", F.xxhash64("key"))
+    group = ["at", "rank", "info", "pair", "cells", "cell"]
+    sums = [F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check")]
+    table = table.groupBy(*group).agg(*sums)
+    for step in range(STEPS):
+        row = step % 3
+        # A single digest leaves its cell: it is taken from its two other cells and counted in cell -1.
+        single = (F.abs("n") == 1) & (F.col("check") == F.xxhash64("key")) & (F.col("cell") >= 0) & (F.floor(F.col("cell") / F.col("cells")) == row)
+        others = [F.struct(cell(F.col("key"), r, F.col("cells")).alias("cell"), (-F.col("n")).alias("n"), "key", "check") for r in range(3) if r != row]
+        zero = F.lit(0).cast("long")
+        counted = F.struct(F.lit(-1).cast("long").alias("cell"), F.lit(1).cast("long").alias("n"), zero.alias("key"), zero.alias("check"))
+        left = F.explode(F.when(single, F.array(*others, counted)).otherwise(F.array(F.struct("cell", "n", "key", "check"))))
+        table = table.where("n <> 0 or key <> 0").select(*group[:-1], left.alias("x")).select(*group[:-1], "x.*").groupBy(*group).agg(*sums)
+
+    def total(pair: int) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("pair") == pair) & (F.col("cell") == -1), F.col("n"))), F.lit(0))
+
+    hidden = F.count(F.when((F.col("cell") >= 0) & ((F.col("n") != 0) | (F.col("key") != 0)), 1))
+    return table.groupBy("at", "rank").agg(
+        F.first("info", ignorenulls=True).alias("info"), total(0).alias("edited"), total(1).alias("next"), hidden.alias("hidden"))
 
 
 def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``text`` and the ``next`` row's text, by ascending id.
+    """``id``, ``text``, ``next_id`` and ``next`` (the following row's text), by ascending id.
+
+    ``at`` and ``rank`` number the rows; those with the same ``at`` are in one task.
 
     The last row's next is the first. Ids are dealt into ranges, and the first
     row of each range is also sent to the range before, so texts are shuffled
@@ -141,30 +107,55 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.col("before").isNotNull(), F.struct(F.lit(1).alias("copy"), F.col("before").alias("at")))))
     dealt = sent.select("id", "text", F.explode(places).alias("place")).select("id", "text", "place.*")
     order = Window.partitionBy("at").orderBy("copy", "id", "text")
-    return dealt.withColumn("next", F.lead("text").over(order)).where("copy = 0").select("id", "text", "next")
+    follower = F.lead(F.struct("id", "text")).over(order)
+    found = dealt.withColumns({"follower": follower, "rank": F.row_number().over(order)}).where("copy = 0")
+    return found.select("at", "rank", "id", "text", F.col("follower.id").alias("next_id"), F.col("follower.text").alias("next"))
+
+
+def _attempt(rows: DataFrame, scale: int) -> DataFrame:
+    """Results for rows of ``with_next``, with ``hidden`` above 0 where the tables were too small."""
+    half = "int(floor(length(text) / 2))"
+    edited = F.expr(f"concat(substring(text, 1, length(text) - {half}), substring(next, 1, {half}))")
+    found = rows.withColumn("edited", edited).select(
+        "at", "rank", "id", "next_id", F.xxhash64("text").alias("mark"), F.xxhash64("next").alias("next_mark"), F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"), digests(F.col("text")).alias("a"), digests(F.col("edited")).alias("e"), digests(F.col("next")).alias("b"))
+    info = F.struct("id", "next_id", "mark", "next_mark", "n_chars", "edited_sha256", fingerprint(F.col("a")).alias("fingerprint"),
+                    fingerprint(F.col("e")).alias("edited_fingerprint"), *(F.size(c).alias(f"n_{c}") for c in "aeb"))
+    compared = differences(found.select("at", "rank", info.alias("info"), "a", "e", "b"), scale)
+
+    def likeness(other: str, differing: str) -> Column:
+        pieces = F.col("n_a") + F.col(other)
+        return F.when(pieces == 0, 1.0).otherwise((pieces - F.col(differing)) / (pieces + F.col(differing)))
+
+    return compared.select("info.*", "edited", "next", "hidden").withColumns(
+        {"near_edited": likeness("n_e", "edited"), "near_next": likeness("n_b", "next")}).drop("n_a", "n_e", "n_b", "edited", "next")
 
 
-def compared(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def compared(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scale: int = 2) -> DataFrame:
     """Each text's fingerprint beside those of an edited version and of the next text.
 
     In the edited version the last half of the code points is replaced by the
-    first as many of the next text. NULL counts as an empty text; rows that
-    repeat an id follow one another. An empty table gives no rows.
+    first as many of the next text. Likeness is the share of the two texts'
+    pieces that both have, 1 for two texts without any. NULL counts as an
+    empty text; rows that repeat an id follow one another. An empty table
+    gives no rows.
     """
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.expr("substring(text, 1, length(text) - int(floor(length(text) / 2)))"), F.substring(F.col("next"), F.lit(1), half))
-    rows = with_next(docs, id_col, text_col).withColumn("edited", edited)
-    rows = rows.select("id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                       digests(F.col("text")).alias("a"), digests(F.col("edited")).alias("e"), digests(F.col("next")).alias("b"))
-
-    def result(t: Column) -> Column:
-        return F.struct(
-            written(t["a"]).alias("fingerprint"), written(t["e"]).alias("edited_fingerprint"),
-            likeness(F.col("a"), F.col("e"), t["a"], t["e"]).alias("near_edited"),
-            likeness(F.col("a"), F.col("b"), t["a"], t["b"]).alias("near_next"))
-
-    tables = F.struct(*(sketch(F.col(c)).alias(c) for c in "aeb"))
-    return rows.select("id", "n_chars", "edited_sha256", _let(tables, result).alias("found")).select("id", "n_chars", "edited_sha256", "found.*")
+    columns = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    found = saved(_attempt(with_next(docs, id_col, text_col), scale), "sketches")
+    done = found.where("hidden = 0").select(*columns)
+    hidden = found.where("hidden > 0").select("id", "next_id", "mark", "next_mark")
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("_mark", F.xxhash64("text"))
+    while not hidden.isEmpty():
+        scale *= 4
+        pairs = hidden.withColumn("rank", F.monotonically_increasing_id())
+        for name, key, mark in (("text", "id", "mark"), ("next", "next_id", "next_mark")):
+            one = texts.join(hidden, F.col("_id").eqNullSafe(F.col(key)) & (F.col("_mark") == F.col(mark)), "left_semi").dropDuplicates(["_id", "_mark"])
+            one = one.select("_id", "_mark", F.col("text").alias(name))
+            pairs = pairs.join(one, F.col("_id").eqNullSafe(F.col(key)) & (F.col("_mark") == F.col(mark))).drop("_id", "_mark")
+        found = saved(_attempt(pairs.withColumn("at", F.xxhash64("rank")), scale), "sketches")
+        done = done.unionByName(found.where("hidden = 0").select(*columns))
+        hidden = found.where("hidden > 0").select("id", "next_id", "mark", "next_mark")
+    return done
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
