@@ -1,11 +1,9 @@
 """Exact percentiles without an unbounded group in one task.
 
-Values are first reduced to distinct (group, value, count) rows. If every
-group's distinct values fit a fixed bound, ``percentile`` with frequency
-weights finishes the job. Beyond it, the counts are ranked with skew-safe
-running totals and each order statistic is picked by an equi-join on the
-group with a rank-range condition, so no task holds a group's values,
-however large that group is.
+Values are first reduced to distinct (group, value, count) rows. These are
+ranked with skew-safe running totals, and each order statistic is picked by an
+equi-join on the group with a rank-range condition, so no task holds a group's
+values, however large that group is.
 """
 
 from __future__ import annotations
@@ -16,40 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.windows import running_totals
-
-
-# Most distinct values of one group that a single task may hold in memory.
-MAX_VALUES_PER_TASK = 1_000_000
+from ledgerloom.session import reuse
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
-                      by: Sequence[str] = (), max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
+                      by: Sequence[str] = ()) -> DataFrame:
     """Percentiles with linear interpolation at position p * (n - 1), per group.
 
     Returns one row per group with a column ``p<i>`` for each requested
     probability (in the order given) and ``n``, the count of non-null values.
-    Values are first counted per (group, value). When no group has more than
-    ``max_values_per_task`` distinct values (checked with one aggregation),
-    Spark's ``percentile`` runs over those counts, holding at most that many
-    entries per task; otherwise the values are ranked across tasks.
     """
     by = list(by)
     x = F.col(value).cast("double")
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*by, x.alias("_x"))
-              .agg(F.count(F.lit(1)).alias("_c")))
-    widest = counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if widest <= max_values_per_task:
-        return _percentiles_in_task(counts, probs, by)
-    return _percentiles_ranked(counts, probs, by)
-
-
-def _percentiles_in_task(counts: DataFrame, probs: Sequence[float], by: list[str]) -> DataFrame:
-    q = F.percentile(F.col("_x"), [float(p) for p in probs], F.col("_c"))
-    out = counts.groupBy(*by).agg(F.sum("_c").alias("n"), q.alias("_q"))
-    return out.select(*by, "n", *[F.col("_q")[i].alias(f"p{i}") for i in range(len(probs))])
-
-
-def _percentiles_ranked(counts: DataFrame, probs: Sequence[float], by: list[str]) -> DataFrame:
+    counts = reuse(df.where(F.col(value).isNotNull()).groupBy(*by, x.alias("_x"))
+                   .agg(F.count(F.lit(1)).alias("_c")))
     ranked = running_totals(counts, by, ["_x"], "_c", name="_end")
     ranked = ranked.withColumn("_start", F.col("_end") - F.col("_c"))
     sizes = counts.groupBy(*by).agg(F.sum("_c").alias("n"))

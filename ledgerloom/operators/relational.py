@@ -161,19 +161,19 @@ def top_n_by(df: DataFrame, key: Column, n: int, descending: bool = False,
     A plain ``orderBy().limit(n)`` sends n rows from every partition to one
     task, which grows with the number of partitions. Here a threshold on the
     key is found first (approximate percentile, widened until at least n rows
-    pass it), and only those candidates are ordered.
+    pass it), and only those candidates are ordered. Rows with a NULL key come
+    last and are kept when fewer than n others exist.
     """
-    total = df.count()
-    if total <= n:
-        return df
-    frac = min(1.0, (1.1 * n + 10 * n ** 0.5 + 100) / total)
+    keyed = df.agg(F.count(key)).first()[0]
+    frac = min(1.0, (1.1 * n + 10 * n ** 0.5 + 100) / max(keyed, 1))
     k = key.alias("_key")
     while True:
         q = 1.0 - frac if descending else frac
         thr = df.agg(F.percentile_approx(k, q, 10000)).first()[0]
-        cand = df.where(key >= thr) if descending else df.where(key <= thr)
+        passes = key >= F.lit(thr) if descending else key <= F.lit(thr)
+        cand = df.where(passes | key.isNull()) if keyed < n else df.where(passes)
         if frac >= 1.0 or cand.count() >= n:
             break
         frac = min(1.0, frac * 2)
-    first = key.desc() if descending else key.asc()
+    first = key.desc_nulls_last() if descending else key.asc_nulls_last()
     return cand.orderBy(first, *tiebreak).limit(n)

@@ -20,17 +20,6 @@ from pyspark.sql import functions as F
 from ledgerloom.session import reuse
 
 
-# Most rows of one key group that a single window task may sort.
-MAX_ROWS_PER_TASK = 5_000_000
-
-
-def _largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Rows in the largest key group (the whole table when there are no keys)."""
-    if not keys:
-        return df.count()
-    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
@@ -39,20 +28,12 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     values: Sequence[str], prefix: str = "prev_",
-                    buckets: int | None = None, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Add ``prev_<v>`` for each value column: the previous row's value within
     the key group under ``order`` (ascending, NULLs first), NULL on the first
     row, plus ``_has_prev`` telling whether a previous row exists.
-
-    When the largest key group is within ``max_rows_per_task`` (one
-    aggregation checks it), a plain window does the work; beyond it the
-    rows are range-bucketed as described above.
     """
     keys, order, values = list(keys), list(order), list(values)
-    if buckets is None and _largest_group(df, keys) <= max_rows_per_task:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        out = df.withColumns({f"{prefix}{v}": F.lag(v).over(w) for v in values})
-        return out.withColumn("_has_prev", F.row_number().over(w) > 1)
     n = _bucket_count(df, buckets)
     # Bucket ids come from the partition a row lands in; the rows are written
     # once so the in-bucket pass and the repair table see the same buckets.
@@ -91,18 +72,14 @@ def lag_difference(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                   name: str = "running", buckets: int | None = None,
-                   max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+                   name: str = "running", buckets: int | None = None) -> DataFrame:
     """Add the cumulative sum of ``value`` up to and including each row, per key group.
 
-    Same size check and bucketing as ``previous_values``: a running sum
+    Bucketed like ``previous_values``: a running sum
     inside each range bucket plus, per (bucket, key), the total of the same
     key in all earlier buckets.
     """
     keys, order = list(keys), list(order)
-    if buckets is None and _largest_group(df, keys) <= max_rows_per_task:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(name, F.sum(value).over(w))
     n = _bucket_count(df, buckets)
     ranged = reuse(df.repartitionByRange(n, *keys, *order).withColumn("_b", F.spark_partition_id()))
     w = (Window.partitionBy("_b", *keys).orderBy(*order)

@@ -22,8 +22,10 @@ from ledgerloom.sources.tables import Tables
 
 # Hand-picked feature sets of the refuel-volume model.
 FEATURE_SETS = (("distance", ("distance_km",)), ("spend", ("spend",)), ("both", ("distance_km", "spend")))
-# Most bins summarised on the driver when seeding one-dimensional k-means.
-SEED_BINS = 2000
+# Bins that the seeding of one-dimensional k-means starts from, and how much of
+# the clusters' cost may lie within its bins when it ends.
+SEED_BINS = 256
+SEED_ERROR = 0.005
 
 
 # --------------------------------------------------------------------------
@@ -44,30 +46,42 @@ def refuel_training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_ols(rows: DataFrame, features, label: str = "label"):
-    """Least squares with intercept on the normal equations; None when singular."""
+    """Least squares with intercept on the normal equations; None without rows or when singular."""
     data = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     lr = LinearRegression(featuresCol="features", labelCol=label, solver="normal",
                           regParam=0.0, fitIntercept=True, standardization=False)
+    if rows.isEmpty():
+        return None, data
     try:
         return lr.fit(data), data
-    except Exception:
+    except Exception as error:
+        if "singular" not in str(error).lower():
+            raise
         return None, data
 
 
+def full_rank(rows: DataFrame, features) -> bool:
+    """Whether no feature is constant or a combination of the others."""
+    pairs = [F.covar_pop(a, b) for a in features for b in features]
+    moments = rows.agg(F.count(F.lit(1)), *pairs).first()
+    if moments[0] <= len(features):
+        return False
+    covariance = np.array(moments[1:], dtype=float).reshape(len(features), -1)
+    scale = np.sqrt(np.diag(covariance))
+    return bool((scale > 0).all()) and np.linalg.matrix_rank(covariance / np.outer(scale, scale), tol=1e-9) == len(features)
+
+
 def fuel_volume_regression(spark: SparkSession, root: str) -> DataFrame:
     """Coefficient table of litres per refuel on distance and spend."""
     rows = refuel_training_rows(spark, root)
     features = ("distance_km", "spend")
-    model, _ = fit_ols(rows, features)
+    model = fit_ols(rows, features)[0] if full_rank(rows, features) else None
     terms = ["intercept", *features]
     schema = "term string, estimate double, std_error double, t_value double, p_value double"
     if model is None:
         return spark.createDataFrame([(t, None, None, None, None) for t in terms], schema)
     s = model.summary
-    try:
-        se, tv, pv = list(s.coefficientStandardErrors), list(s.tValues), list(s.pValues)
-    except Exception:
-        se = tv = pv = [None] * (len(features) + 1)
+    se, tv, pv = list(s.coefficientStandardErrors), list(s.tValues), list(s.pValues)
     est = [float(model.intercept), *[float(c) for c in model.coefficients]]
     # MLlib lists the intercept's statistics last.
     order = [len(features), *range(len(features))]
@@ -97,8 +111,8 @@ def regression_fit_stats(spark: SparkSession, root: str) -> DataFrame:
     rows = refuel_training_rows(spark, root)
     model, data = fit_ols(rows, ("distance_km", "spend"))
     if model is None:
-        return spark.createDataFrame([], "n bigint, rss double, mae double, mse double, rmse double, "
-                                         "r2 double, adj_r2 double, f_stat double")
+        missing = [F.lit(None).cast("double").alias(c) for c in ("rss", "mae", "mse", "rmse", "r2", "adj_r2", "f_stat")]
+        return rows.agg(F.count(F.lit(1)).alias("n")).select("n", *missing)
     return fit_statistics(model.transform(data), 2)
 
 
@@ -204,7 +218,7 @@ def _sides(t: Tables) -> DataFrame:
 
 def _side_measures(prefix: str, is_after: bool):
     s = F.when(F.col("_after") == is_after, F.col("spend"))
-    mean = F.try_divide(F.sum(s).cast("decimal(20,2)"), F.count(s).cast("decimal(12,0)"))
+    mean = F.try_divide(F.sum(s).cast("decimal(20,2)"), F.count(s).cast("decimal(20,0)"))
     return [F.sum(s).alias(f"_{prefix}_sum"), F.count(s).alias(f"_{prefix}_n"),
             F.bround(F.sum(s), 3).cast("decimal(38,3)").alias(f"{prefix}_total"),
             F.bround(mean, 3).cast("decimal(38,3)").alias(f"{prefix}_mean")]
@@ -270,23 +284,44 @@ FROM p
 # One-dimensional k-means
 # --------------------------------------------------------------------------
 
-def _binned_seed(points: DataFrame, value: str, k: int, bins: int = SEED_BINS) -> list[float]:
-    """Centres of the best split of quantile bins into k runs (dynamic programming).
+def _bin_summary(points: DataFrame, value: str, cuts: list[float]) -> tuple[np.ndarray, ...]:
+    """Counts, sums, squared deviations, least and greatest values of the bins between cuts."""
+    b = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol=value, outputCol="_bin").transform(points)
+    rows = (b.groupBy("_bin").agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("var"),
+                                  F.min(value).alias("lo"), F.max(value).alias("hi")).orderBy("lo").collect())
+    n, mean, var, lo, hi = (np.array([r[c] for r in rows], dtype=float) for c in ("n", "mean", "var", "lo", "hi"))
+    return n, mean, n * var, lo, hi
+
+
+def _binned_seed(points: DataFrame, value: str, k: int) -> list[float]:
+    """Centres of the best split of bins of values into k runs.
 
-    Only per-bin counts and sums reach the driver, at most ``bins`` rows.
+    Bins with much of the squared deviation are halved until what lies within
+    bins is at most ``SEED_ERROR`` of the clusters' cost. So a few extreme
+    values get bins of their own, and only bin summaries reach the driver.
     """
-    probs = [i / bins for i in range(1, bins)]
-    edges = points.agg(F.percentile_approx(value, probs, 100000)).first()[0] or []
-    splits = sorted(set(float(e) for e in edges))
-    splits = [-float("inf"), *splits, float("inf")]
-    b = Bucketizer(splits=splits, inputCol=value, outputCol="_bin", handleInvalid="keep").transform(points)
-    summary = (b.groupBy("_bin").agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("s"),
-                                     F.sum(F.col(value) * F.col(value)).alias("q"),
-                                     F.min(value).alias("lo"), F.max(value).alias("hi"))
-               .orderBy("lo").collect())
-    n = np.array([r["n"] for r in summary], dtype=float)
-    s = np.array([r["s"] for r in summary], dtype=float)
-    q = np.array([r["q"] for r in summary], dtype=float)
+    edges = points.agg(F.percentile_approx(value, [i / SEED_BINS for i in range(1, SEED_BINS)], 100000)).first()[0] or []
+    cuts = sorted(set(map(float, edges)))
+    while True:
+        n, mean, within, lo, hi = _bin_summary(points, value, cuts)
+        if not len(n):
+            return []
+        centres, cost = _best_runs(n, mean, within, k)
+        allowed = SEED_ERROR * cost
+        if within[hi > lo].sum() <= allowed:
+            return centres
+        wide = (hi > lo) & (within > allowed / (2 * len(n)))
+        # Cuts belong to the upper bin, so each one is above the bin's least value.
+        middle = np.where(mean > lo, mean, hi)[wide]
+        cuts = sorted({*cuts, *middle.tolist()})
+
+
+def _best_runs(n: np.ndarray, mean: np.ndarray, within: np.ndarray, k: int) -> tuple[list[float], float]:
+    """Centres and cost of the cheapest split of ordered bins into k runs (dynamic programming)."""
+    # Around the common mean, sums of squares keep their digits.
+    middle = float((n * mean).sum() / n.sum())
+    s = n * (mean - middle)
+    q = within + s * (mean - middle)
     m = len(n)
     k = min(k, m)
     cn, cs, cq = (np.concatenate([[0.0], np.cumsum(a)]) for a in (n, s, q))
@@ -315,8 +350,8 @@ def _binned_seed(points: DataFrame, value: str, k: int, bins: int = SEED_BINS) -
     centres = []
     for i, j in reversed(cuts):
         cnt = cn[j] - cn[i]
-        centres.append(float((cs[j] - cs[i]) / cnt) if cnt > 0 else float(s[i] / max(n[i], 1)))
-    return sorted(centres)
+        centres.append(middle + float((cs[j] - cs[i]) / cnt))
+    return sorted(centres), float(best[k, m])
 
 
 def _assign(value: str, centres: list[float]):
@@ -327,10 +362,10 @@ def _assign(value: str, centres: list[float]):
     return idx
 
 
-def kmeans_1d(points: DataFrame, value: str, k: int, max_iter: int = 100, tol: float = 1e-12):
-    """Lloyd iterations on Spark from a binned optimal seed; returns sorted centres."""
+def kmeans_1d(points: DataFrame, value: str, k: int, tol: float = 1e-12):
+    """Lloyd iterations on Spark from a binned optimal seed until the centres settle; returns them sorted."""
     centres = _binned_seed(points, value, k)
-    for _ in range(max_iter):
+    while centres:
         agg = (points.withColumn("_c", _assign(value, centres)).groupBy("_c")
                .agg(F.avg(value).alias("m")).collect())
         means = dict((r["_c"], r["m"]) for r in agg)

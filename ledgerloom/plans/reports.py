@@ -88,8 +88,9 @@ def market_share(partials: DataFrame, brand=MARKET_SHARE_BRAND, market=FUEL_CATE
            .agg(F.max("is_brand").alias("_has_brand"),
                 *partial_measures("brand_", F.col("is_brand")), *partial_measures("market_", F.col("is_market")))
            .where("_has_brand"))
-    share = F.try_divide(F.lit(100) * F.col("brand_volume"),
-                         F.when(F.col("market_volume") != 0, F.col("market_volume")))
+    # Narrow operands leave the quotient enough decimals to be rounded only once.
+    brand_volume, market_volume = (F.col(c).cast("decimal(20,2)") for c in ("brand_volume", "market_volume"))
+    share = F.try_divide(F.lit(100) * brand_volume, F.when(market_volume != 0, market_volume))
     return out.select(
         "period", "brand_volume", "brand_count", "brand_mean", "market_volume",
         "market_count", "market_mean",
@@ -345,7 +346,7 @@ def spend_per_active_card(spark: SparkSession, root: str) -> DataFrame:
            .agg(F.count_distinct("card_id").alias("active_cards"),
                 F.sum("spend").alias("_sum")))
     per_card = F.try_divide(F.col("_sum").cast("decimal(20,2)"),
-                            F.col("active_cards").cast("decimal(12,0)"))
+                            F.col("active_cards").cast("decimal(20,0)"))
     return out.select("period", "country", "active_cards",
                       F.round("_sum", 2).cast("decimal(38,2)").alias("volume"),
                       F.round(per_card, 2).cast("decimal(38,2)").alias("spend_per_card"))
@@ -583,7 +584,7 @@ def group_activity(spark: SparkSession, root: str) -> DataFrame:
                    .agg(F.sum(-F.col("amount")).alias("_sum"),
                         F.count("amount").alias("count")))
     j = members.join(per_company, "company_id", "left")
-    mean = F.try_divide(F.col("_sum").cast("decimal(20,2)"), F.col("count").cast("decimal(12,0)"))
+    mean = F.try_divide(F.col("_sum").cast("decimal(20,2)"), F.col("count").cast("decimal(20,0)"))
     cnt_ = F.coalesce(F.col("count"), F.lit(0))
     return j.select("group_id", "company_id",
                     F.round("_sum", 2).cast("decimal(38,2)").alias("volume"),

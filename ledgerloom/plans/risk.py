@@ -132,7 +132,7 @@ def contact_risk(spark: SparkSession, root: str, domains=FREE_MAIL_DOMAINS,
     pop = risk_population(t.companies).select(F.col("id").alias("company_id"), "owner_id")
     email = F.lower(F.trim("email"))
     owners = t.users.select(F.col("id").alias("owner_id"),
-                            F.coalesce(F.substring_index(email, "@", -1).isin(list(domains)), F.lit(False))
+                            F.coalesce(email.contains("@") & F.substring_index(email, "@", -1).isin(list(domains)), F.lit(False))
                             .cast("bigint").alias("free_mail"))
     carrier = F.lower(F.col("carrier_name"))
     odd = (t.addresses.where((F.col("addressable_type") == "User") & F.col("carrier_name").isNotNull())

@@ -99,7 +99,7 @@ spine AS (
 def exact_mean(s: Column) -> Column:
     """sum / count with 15 decimals, so rounding to 2 afterwards is exact."""
     return F.try_divide(F.sum(s).cast("decimal(20,2)"),
-                        F.count(s).cast("decimal(12,0)"))
+                        F.count(s).cast("decimal(20,0)"))
 
 
 def measures(spend: Column | str = "spend", prefix: str = "") -> list[Column]:
@@ -143,7 +143,7 @@ def partial_measures(prefix: str = "", where: Column | None = None) -> list[Colu
     n = F.col("_n") if where is None else F.when(where, F.col("_n"))
     total = F.sum(s)
     count = F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
-    mean = F.try_divide(total.cast("decimal(20,2)"), F.when(count > 0, count).cast("decimal(12,0)"))
+    mean = F.try_divide(total.cast("decimal(20,2)"), F.when(count > 0, count).cast("decimal(20,0)"))
     return [F.round(total, 2).cast("decimal(38,2)").alias(f"{prefix}volume"),
             count.alias(f"{prefix}count"),
             F.round(mean, 2).cast("decimal(38,2)").alias(f"{prefix}mean")]

@@ -77,9 +77,11 @@ def describe_numeric(df: DataFrame, columns) -> DataFrame:
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in cols])).alias("s")
     ).select("s.*")
-    moments = stacked.groupBy("column_name").agg(
-        F.count("_v").alias("count"), F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std"),
-        F.min("_v").alias("min"), F.max("_v").alias("max"))
+    # One global aggregate, so that an empty table still has a row for each column.
+    moments = df.agg(*[F.struct(
+        F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max")).alias(c) for c, v in ((c, F.col(c).cast("double")) for c in cols)])
+    moments = moments.select(F.explode(F.array(*cols)).alias("m")).select("m.*")
     q = exact_percentiles(stacked, "_v", [0.25, 0.5, 0.75], by=["column_name"]).drop("n")
     return moments.join(q, "column_name", "left").select(
         "column_name", "count", "mean", "std", "min",

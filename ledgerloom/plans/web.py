@@ -67,15 +67,16 @@ class _ClassText(HTMLParser):
             for i in self._open():
                 self.records[i][2].append(attrs["href"])
         if tag in VOID_TAGS:
+            self._record(attrs)
             return
         self._imply_end(tag)
-        tokens = (attrs.get("class") or "").split()
-        ids = []
-        for c in self.classes:
-            if c in tokens:
-                self.records.append((c, [], []))
-                ids.append(len(self.records) - 1)
-        self.stack.append((tag, ids))
+        self.stack.append((tag, self._record(attrs)))
+
+    def _record(self, attrs) -> list[int]:
+        """Start a record for each class looked for that the element has."""
+        found = [c for c in self.classes if c in (attrs.get("class") or "").split()]
+        self.records += [(c, [], []) for c in found]
+        return list(range(len(self.records) - len(found), len(self.records)))
 
     def _close_last(self, names: set[str], boundary: set[str]) -> None:
         for depth in range(len(self.stack) - 1, -1, -1):
@@ -98,6 +99,7 @@ class _ClassText(HTMLParser):
         if tag == "a" and attrs.get("href") is not None:
             for i in self._open():
                 self.records[i][2].append(attrs["href"])
+        self._record(attrs)
 
     def handle_endtag(self, tag):
         if tag in RAW_TEXT_TAGS:

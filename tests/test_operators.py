@@ -1,4 +1,5 @@
 import pandas as pd
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import maintenance, quality
@@ -73,7 +74,7 @@ def test_exact_percentiles_with_a_hot_group(spark):
     hot = [("hot", float(v)) for v in rng.integers(0, 50, 400)]
     rows = hot + [("cold", float(v)) for v in (5, 1, 9, 9)] + [("one", 7.0), ("hot", None)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r.g: (r.n, r.p0, r.p1, r.p2) for r in exact_percentiles(df, "x", [0.25, 0.5, 0.9], by=["g"], max_values_per_task=10).collect()}
+    got = {r.g: (r.n, r.p0, r.p1, r.p2) for r in exact_percentiles(df, "x", [0.25, 0.5, 0.9], by=["g"]).collect()}
     for g in ("hot", "cold", "one"):
         vals = np.array([v for k, v in rows if k == g and v is not None])
         expect = np.quantile(vals, [0.25, 0.5, 0.9], method="linear")
@@ -84,21 +85,23 @@ def test_exact_percentiles_with_a_hot_group(spark):
     assert rt[-1].running == 400 and all(a.running < b.running for a, b in zip(rt, rt[1:]))
 
 
-def test_both_percentile_paths_agree(spark):
+def test_percentiles_are_those_of_the_built_in(spark):
     from ledgerloom.operators.quantiles import exact_percentiles
     rows = [("a", float(i % 17)) for i in range(200)] + [("b", 3.0), ("b", 8.0)]
     df = spark.createDataFrame(rows, "g string, x double")
-    fast = {r.g: tuple(r) for r in exact_percentiles(df, "x", [0.1, 0.5, 0.99], ["g"]).collect()}
-    ranked = {r.g: tuple(r) for r in exact_percentiles(df, "x", [0.1, 0.5, 0.99], ["g"], max_values_per_task=5).collect()}
+    built_in = df.groupBy("g").agg(F.count("x").alias("n"), *[F.percentile("x", p).alias(f"p{i}") for i, p in enumerate((0.1, 0.5, 0.99))])
+    fast = {r.g: tuple(r) for r in built_in.collect()}
+    ranked = {r.g: tuple(r) for r in exact_percentiles(df, "x", [0.1, 0.5, 0.99], ["g"]).collect()}
     assert fast.keys() == ranked.keys()
     for g in fast:
         assert fast[g][1] == ranked[g][1]
         assert all(abs(a - b) < 1e-9 for a, b in zip(fast[g][2:], ranked[g][2:]))
 
 
-def test_window_paths_agree(spark):
+def test_bucketed_lag_is_the_plain_window(spark):
     rows = [("k%d" % (i % 3), i // 3, float(i)) for i in range(90)] + [(None, 5, 1.0), ("k0", None, 2.0)]
     df = spark.createDataFrame(rows, "k string, o long, v double")
-    plain = previous_values(df, ["k"], ["o"], ["v"]).orderBy("k", "o").collect()
-    bucketed = previous_values(df, ["k"], ["o"], ["v"], max_rows_per_task=0).orderBy("k", "o").collect()
+    w = Window.partitionBy("k").orderBy("o")
+    plain = df.withColumn("prev_v", F.lag("v").over(w)).withColumn("_has_prev", F.row_number().over(w) > 1).orderBy("k", "o").collect()
+    bucketed = previous_values(df, ["k"], ["o"], ["v"]).select("k", "o", "v", "prev_v", "_has_prev").orderBy("k", "o").collect()
     assert [tuple(r) for r in plain] == [tuple(r) for r in bucketed]
