@@ -143,7 +143,8 @@ def compared(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sc
     columns = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     found = saved(_attempt(with_next(docs, id_col, text_col), scale), "sketches")
     done = found.where("hidden = 0").select(*columns)
-    hidden = found.where("hidden > 0").select("id", "next_id", "mark", "next_mark")
+    # Written on its own, so that Spark knows how few rows it has and need not shuffle the texts to find theirs.
+    hidden = saved(found.where("hidden > 0").select("id", "next_id", "mark", "next_mark"), "hidden")
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("_mark", F.xxhash64("text"))
     while not hidden.isEmpty():
         scale *= 4
@@ -154,7 +155,7 @@ def compared(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sc
             pairs = pairs.join(one, F.col("_id").eqNullSafe(F.col(key)) & (F.col("_mark") == F.col(mark))).drop("_id", "_mark")
         found = saved(_attempt(pairs.withColumn("at", F.xxhash64("rank")), scale), "sketches")
         done = done.unionByName(found.where("hidden = 0").select(*columns))
-        hidden = found.where("hidden > 0").select("id", "next_id", "mark", "next_mark")
+        hidden = saved(found.where("hidden > 0").select("id", "next_id", "mark", "next_mark"), "hidden")
     return done
 
 
