@@ -92,6 +92,11 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
     return found
 
 
+def _trunk(path: tuple[str, ...]) -> int:
+    """How many elements of a path hold the whole page; they are no branches."""
+    return sum(e.partition(".")[0] in ("html", "body") for e in path[:2])
+
+
 def role(element: str) -> int:
     """1 for an element that calls itself the article, -1 for one that says it's something else, else 0."""
     tag, _, names = element.partition(".")
@@ -131,7 +136,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
                 whole, layouts = zlib.crc32((page or "").encode("utf-8", "replace")), {}
                 for path, text in blocks(page):
                     digest = zlib.crc32(text.encode("utf-8", "replace"))
-                    for i in range(len(path)):
+                    for i in range(_trunk(path), len(path)):
                         branch = "/".join(path[:i + 1])
                         rows.add((host, branch, False, digest, whole))
                         layouts.setdefault(branch, []).append(path[i + 1] if i + 1 < len(path) else "")
