@@ -105,7 +105,8 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     sent = ranged.join(F.broadcast(starts), (F.col("range") == F.col("_range")) & F.col("id").eqNullSafe(F.col("first")), "left")
     places = F.array_compact(F.array(F.struct(F.lit(0).alias("copy"), F.col("range").alias("at")), F.when(
         F.col("before").isNotNull(), F.struct(F.lit(1).alias("copy"), F.col("before").alias("at")))))
-    dealt = sent.select("id", "text", F.explode(places).alias("place")).select("id", "text", "place.*")
+    # By number, so that each task gets one range; hashed numbers would leave some tasks several.
+    dealt = sent.select("id", "text", F.explode(places).alias("place")).select("id", "text", "place.*").repartitionById(ranges, F.col("at"))
     order = Window.partitionBy("at").orderBy("copy", "id", "text")
     follower = F.lead(F.struct("id", "text")).over(order)
     found = dealt.withColumns({"follower": follower, "rank": F.row_number().over(order)}).where("copy = 0")
