@@ -76,11 +76,12 @@ def ownership_extract(spark: SparkSession, root: str, owners: DataFrame | None =
 
 
 def pending_reviews(spark: SparkSession, root: str, home: str = HOME_COUNTRY) -> DataFrame:
-    """Companies registered abroad, flagged when their account is not yet validated.
+    """Companies registered abroad, flagged when their payment account awaits its identity review.
 
-    Abroad means a registered (Company) address outside the home country.
-    Without a review table, validation is read from the lifecycle stage:
-    stages below 5 have not passed the identity review.
+    Abroad means a registered (Company) address outside the home country. A
+    company has a payment-provider account if a pay-in names one. Without a
+    review table, validation is read from the lifecycle stage: stages below 5
+    have not passed the identity review.
     """
     t = Tables(spark, root)
     addr = (t.addresses.where(F.col("addressable_type") == "Company")
@@ -88,9 +89,12 @@ def pending_reviews(spark: SparkSession, root: str, home: str = HOME_COUNTRY) ->
             .where((F.col("country") != home) & (F.col("country") != "Uncategorized")).distinct())
     stage = jsonfn.stage_digit("flags").try_cast("int")
     comp = t.companies.select(F.col("id").alias("company_id"), "name", stage.alias("stage"))
-    j = comp.join(addr, "company_id")
-    return j.select("company_id", "name", "country", "stage",
-                    F.coalesce(F.col("stage") < 5, F.lit(True)).alias("review_pending"))
+    accounts = (t.payins.where(F.col("provider_account_id").isNotNull())
+                .groupBy("company_id").agg(F.lit(True).alias("has_account")))
+    j = comp.join(addr, "company_id").join(accounts, "company_id", "left")
+    has_account = F.coalesce("has_account", F.lit(False))
+    return j.select("company_id", "name", "country", "stage", has_account.alias("has_account"),
+                    (has_account & F.coalesce(F.col("stage") < 5, F.lit(True))).alias("review_pending"))
 
 
 # Lifecycle stages and profile roles kept by default in owner activity.

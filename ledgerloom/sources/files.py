@@ -92,27 +92,30 @@ def read_table(spark: SparkSession, fmt: str, target: str, options: dict | None
     return r.load(target)
 
 
-# CRM field types and the Spark types they become; other types stay text.
-CRM_TYPES = {"string": "string", "int": "int", "double": "double", "date": "date", "datetime": "timestamp_ntz"}
+# CRM field types and the Spark types they become; decimal(p,s) is kept and other types stay text.
+CRM_TYPES = {"string": "string", "int": "int", "long": "bigint", "double": "double", "date": "date",
+             "datetime": "timestamp_ntz"}
 
 
 def typed_records(raw: DataFrame, fields: list[tuple[str, str]], column: str = "record") -> DataFrame:
     """Type exported CRM records (JSON text) from field metadata.
 
-    All fields are nullable and a missing field is NULL. Date-times are cut
-    to their first 19 characters, dropping fractions and offsets.
+    All fields are nullable; a missing or unreadable field is NULL. Date-times
+    keep their fractions, and those with an offset are turned into UTC.
     """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in fields])
+    schema = T.StructType()
+    for name, kind in fields:  # numbers read as text pass through double, so decimals are read as such
+        schema.add(name, kind if kind.startswith("decimal(") else "string")
     r = raw.select(F.from_json(F.col(column), schema).alias("_r"))
     cols = []
     for name, kind in fields:
         v = F.col(f"_r.{name}")
-        target = CRM_TYPES.get(kind, "string")
+        target = kind if kind.startswith("decimal(") else CRM_TYPES.get(kind, "string")
         if target == "timestamp_ntz":
-            v = F.substring(v, 1, 19)
-            v = F.try_to_timestamp(F.regexp_replace(v, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")).cast(target)
-        elif target == "date":
-            v = F.try_to_timestamp(F.substring(v, 1, 10), F.lit("yyyy-MM-dd")).cast("date")
+            # The cast reads the local time and passes over the offset.
+            hours, minutes = (F.regexp_extract(v, r":\d\d(?:\.\d+)?([+-]\d\d):?(\d\d)$", i) for i in (1, 2))
+            east = F.concat(F.substring(hours, 1, 1), minutes).try_cast("int") + 60 * hours.try_cast("int")
+            v = v.try_cast(target) - F.make_interval(mins=F.coalesce(east, F.lit(0)))
         elif target != "string":
             v = v.try_cast(target)
         cols.append(v.alias(name))
@@ -126,7 +129,11 @@ def crm_field_metadata(schema: T.StructType) -> list[tuple[str, str]]:
         t = f.dataType
         if isinstance(t, (T.IntegerType, T.ShortType, T.ByteType)):
             kind = "int"
-        elif isinstance(t, (T.DoubleType, T.FloatType, T.DecimalType, T.LongType)):
+        elif isinstance(t, T.LongType):
+            kind = "long"
+        elif isinstance(t, T.DecimalType):
+            kind = t.simpleString()
+        elif isinstance(t, (T.DoubleType, T.FloatType)):
             kind = "double"
         elif isinstance(t, T.DateType):
             kind = "date"

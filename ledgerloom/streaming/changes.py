@@ -15,12 +15,13 @@ order, batching or restarts.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.sources.store import is_file
+
 # Row image fields carried by the change events of cards and expenses.
 IMAGE_FIELDS = ("id", "company_id", "updated_at", "status", "amount", "currency")
 # Operations that carry a new row image: insert, snapshot read, update.
@@ -42,9 +43,9 @@ def read_landed(spark: SparkSession, path: str, files_per_batch: int | None = No
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A single landed file: watch its folder for that file name.
-        folder, name = os.path.split(path)
+        folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -302,11 +303,9 @@ def run_poll(spark: SparkSession, source: str, out: str, progress: str, checkpoi
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = df.dropDuplicates([key])
-        if _has_batches(spark, progress):
-            done = spark.read.parquet(progress).where(F.col("batch_id") < batch_id)
-            last = done.agg(F.max("max_id")).scalar()
-            rows = rows.where(F.coalesce(F.col(key) > last, F.lit(True)))
-        rows = rows.persist()
+        emitted = _read_batches(spark, progress, f"max_id {df.schema[key].dataType.simpleString()}, batch_id int")
+        last = emitted.where(F.col("batch_id") < batch_id).agg(F.max("max_id")).scalar()
+        rows = rows.where(F.coalesce(F.col(key) > last, F.lit(True))).persist()
         try:
             _write_batch(rows, out, batch_id)
             _write_batch(rows.agg(F.max(key).alias("max_id")).withColumn("batch_id", F.lit(batch_id))
@@ -319,14 +318,6 @@ def run_poll(spark: SparkSession, source: str, out: str, progress: str, checkpoi
     q.awaitTermination()
 
 
-def _has_batches(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.parquet(folder).schema
-        return True
-    except Exception:
-        return False
-
-
 def poll_new_payins(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """New pay-ins emitted downstream by polling for ids above the last one seen."""
     from ledgerloom.session import shared_dir

@@ -1,3 +1,6 @@
+import datetime as dt
+from decimal import Decimal
+
 from ledgerloom.sources import files
 
 
@@ -34,6 +37,25 @@ def test_crm_records_are_typed_from_metadata(spark):
     assert got[0].X == "a" and got[1].N is None and got[1].T is None
 
 
+def test_typed_records_keep_fractions_offsets_and_digits(spark):
+    raw = spark.createDataFrame([('{"at": "2023-05-06T23:30:00.125-0130", "n": 9007199254740993, "m": 12345678901234567.89, "d": "2023-05-06"}',),
+                                 ('{"at": "2023-05-06 07:08:09.5", "n": 1, "m": 2, "d": "soon"}',),
+                                 ('{"at": "2023-05-06T07:08:09+02:00"}',), ('{"at": "later", "n": "x"}',)], "record string")
+    fields = [("at", "datetime"), ("n", "long"), ("m", "decimal(20,2)"), ("d", "date")]
+    assert [tuple(r) for r in files.typed_records(raw, fields).collect()] == [
+        (dt.datetime(2023, 5, 7, 1, 0, 0, 125000), 9007199254740993, Decimal("12345678901234567.89"), dt.date(2023, 5, 6)),
+        (dt.datetime(2023, 5, 6, 7, 8, 9, 500000), 1, Decimal("2.00"), None),
+        (dt.datetime(2023, 5, 6, 5, 8, 9), None, None, None), (None, None, None, None)]
+
+
+def test_crm_export_is_typed_back_without_loss(spark, odd):
+    from ledgerloom.plans.replication import crm_export
+    from ledgerloom.sources.tables import Tables
+    for table in (Tables(spark, odd).companies, Tables(spark, odd).payins):
+        back = files.typed_records(crm_export(table), files.crm_field_metadata(table.schema))
+        assert back.count() == table.count() and back.exceptAll(table.select(*back.columns)).isEmpty()
+
+
 def test_string_records_and_catalog(spark, small):
     from ledgerloom.operators.sync import catalog_columns
     from ledgerloom.sources.tables import Tables
