@@ -13,9 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.shared import saved
+
 # Bytes searched at once.
 BLOCK = 8 << 20
 
@@ -43,14 +45,18 @@ def document_tokens(files: DataFrame, separator: int, id_type: str = "<u2", bloc
                 # A block without a separator still needs its row, to be passed over.
                 yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([at]), pa.array([ends.tolist()], pa.list_(pa.int64()))], ["path", "at", "ends"])
 
-    found = blocks.repartition("path", "at").mapInArrow(run, "path string, at long, ends array<long>")
+    found = saved(blocks.repartition("path", "at").mapInArrow(run, "path string, at long, ends array<long>"), "separators")
+    # Only one short row for each block takes part in the running count, however many documents a file has.
     earlier = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.select(
-        "path", "ends", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("before"),
-        F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier), F.lit(-1)).alias("last"))
-    each = stitched.select("path", "before", "last", "ends", F.posexplode("ends").alias("i", "end"))
-    start = F.when(F.col("i") == 0, F.col("last")).otherwise(F.get("ends", F.col("i") - 1)) + 1
-    return each.select("path", (F.col("before") + F.col("i")).cast("long").alias("number"), start.alias("start"), (F.col("end") - start).alias("tokens"))
+    blocks = found.select("path", "at", F.size("ends").alias("documents"), F.try_element_at("ends", F.lit(-1)).alias("end"))
+    stitched = blocks.select(
+        "path", "at", F.coalesce(F.sum("documents").over(earlier), F.lit(0)).alias("before"), F.coalesce(F.max("end").over(earlier), F.lit(-1)).alias("last"))
+
+    def document(end: Column, i: Column) -> Column:
+        start = F.when(i == 0, F.col("last")).otherwise(F.get("ends", i - 1)) + 1
+        return F.struct((F.col("before") + i).cast("long").alias("number"), start.alias("start"), (end - start).alias("tokens"))
+
+    return found.join(stitched, ["path", "at"]).select("path", F.explode(F.transform("ends", document)).alias("x")).select("path", "x.*")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
