@@ -110,13 +110,23 @@ def role(element: str) -> int:
 def main_text(page: str | None, low: set[str]) -> str:
     """The page's text without branches that are noise by name or listed in ``low``.
 
-    If an element calls itself the article, only articles are returned.
+    If an element calls itself the article, only articles are returned. One
+    that is listed itself, as where a site has the same article on several
+    pages, loses only what is noise by name.
     """
     found = [(p, t, [role(e) for e in p]) for p, t in blocks(page)]
-    articles = [(t, r) for _, t, r in found if 1 in r]
-    if articles:
-        return " ".join(t for t, r in articles if -1 not in r)
-    return " ".join(t for p, t, r in found if -1 not in r and "header" not in p and not any("/".join(p[:i + 1]) in low for i in range(len(p))))
+    declared = any(1 in r for _, _, r in found)
+    texts = []
+    for path, text, roles in found:
+        if -1 in roles or declared and 1 not in roles or not declared and "header" in path:
+            continue
+        listed = ["/".join(path[:i + 1]) in low for i in range(len(path))]
+        if declared:
+            article = roles.index(1)
+            listed = [] if listed[article] else listed[article + 1:]
+        if not any(listed):
+            texts.append(text)
+    return " ".join(texts)
 
 
 def _host() -> Column:

@@ -205,3 +205,14 @@ def test_main_text_loses_repeated_branches(spark):
     rows = [(i, f"http://a.example/{i}", page(i)) for i in range(8)] + [(90, None, None), (91, "no host", ""), (92, "http://b.example", article)]
     got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Story {i} & more text Part {i * 7}" for i in range(8)} | {90: "", 91: "", 92: "Head Body text next"}
+
+
+def test_main_text_loses_repeated_branches_of_articles(spark):
+    def page(host, i, story):
+        return i, f"http://{host}.example/{i}", f"<body><article><h1>Head {story}</h1><div class='box'>Seen on all pages</div><p>Story {story}</article>"
+
+    rows = [page("news", i, i) for i in range(8)] + [page("copies", i, "one") for i in range(10, 14)]
+    rows = [(i, url, html + f"<!-- {i} -->") for i, url, html in rows]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    copied = "Head one Seen on all pages Story one"  # an article that repeats as a whole stays whole
+    assert got == {i: f"Head {i} Story {i}" for i in range(8)} | dict.fromkeys(range(10, 14), copied)
