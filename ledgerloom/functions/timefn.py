@@ -20,6 +20,12 @@ def week_start(c: Column | str) -> Column:
     return F.trunc(_c(c).cast("date"), "week")
 
 
+def hour_start(c: Column | str) -> Column:
+    """The full hour a zone-less timestamp lies in, on the same clock."""
+    col = _c(c)
+    return col - F.make_dt_interval(mins=F.minute(col), secs=F.date_part(F.lit("second"), col))
+
+
 def period_label(c: Column | str, grain: str = "month") -> Column:
     """'yyyy-MM-dd' of the month's first day, or 'yyyy' for a year."""
     if grain == "month":

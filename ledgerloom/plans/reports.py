@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.sqltext import cnt, mean2, vol2
 from ledgerloom.functions.text import contains_any, fold_key, recode_country
-from ledgerloom.functions.timefn import month_start, period_label, week_start
+from ledgerloom.functions.timefn import hour_start, month_start, period_label, week_start
 from ledgerloom.operators.relational import left_join_nonnull
 from ledgerloom.plans.spine import (FUEL_CATEGORIES, SPINE_SQL, card_spend,
                                    card_transactions, exact_mean, measures, merchant_partials,
@@ -166,6 +166,31 @@ GROUP BY 1 HAVING bool_or(is_brand)
 """
 
 
+def compare_channels(spark: SparkSession, root: str, brand=COMPARE_BRAND,
+                     start: str | None = "2022-01-01", end: str | None = "2024-01-01") -> DataFrame:
+    """Monthly measures of a brand's internet purchases beside those in its shops."""
+    t = Tables(spark, root)
+    p = merchant_partials(t, [period_label("created_at").alias("period")], start, end,
+                          t.merchants.where(contains_any(F.lower("name"), brand)))
+    internet = F.col("pos").eqNullSafe(1)
+    return p.groupBy("period").agg(*partial_measures("internet_", internet), *partial_measures("physical_", ~internet))
+
+
+COMPARE_CHANNELS_SQL = f"""
+WITH {SPINE_SQL},
+s AS (
+  SELECT *, pos IS NOT DISTINCT FROM 1 AS internet, pos IS DISTINCT FROM 1 AS physical FROM spine
+  WHERE created_at >= TIMESTAMP '2022-01-01' AND created_at < TIMESTAMP '2024-01-01' AND lower(merchant_name) LIKE '%petrova%'
+)
+SELECT strftime(date_trunc('month', created_at), '%Y-%m-%d') AS period,
+  {vol2('spend', 'internet')} AS internet_volume, {cnt('spend', 'internet')} AS internet_count,
+  {mean2('spend', 'internet')} AS internet_mean,
+  {vol2('spend', 'physical')} AS physical_volume, {cnt('spend', 'physical')} AS physical_count,
+  {mean2('spend', 'physical')} AS physical_mean
+FROM s GROUP BY 1
+"""
+
+
 # --------------------------------------------------------------------------
 # Measures by period or attribute
 # --------------------------------------------------------------------------
@@ -312,19 +337,20 @@ GROUP BY 1, 2, 3
 """
 
 
-def activity_series(spark: SparkSession, root: str) -> DataFrame:
-    """Weekly card transactions, volume and mean ticket, ranked by activity.
+def activity_series(spark: SparkSession, root: str, grain: str = "week") -> DataFrame:
+    """Card transactions, volume and mean ticket per ``week`` or ``hour``, ranked by activity.
 
-    The ranking window runs over one row per week, so its single partition
-    holds only as many rows as there are weeks in the data.
+    The ranking window runs over one row per period, so its single partition
+    holds only as many rows as there are weeks or hours in the data.
     """
     s = card_spend(Tables(spark, root))
-    weekly = (s.groupBy(week_start("created_at").alias("week_start"))
+    start = {"week": week_start, "hour": hour_start}[grain]
+    active = (s.groupBy(start("created_at").alias(f"{grain}_start"))
               .agg(F.count(F.lit(1)).alias("transactions"),
                    F.round(F.sum("spend"), 2).cast("decimal(38,2)").alias("volume"),
                    F.round(exact_mean(F.col("spend")), 2).cast("decimal(38,2)").alias("mean")))
-    w = Window.orderBy(F.col("transactions").desc(), F.col("week_start").asc())
-    return weekly.withColumn("busy_rank", F.row_number().over(w).cast("int"))
+    w = Window.orderBy(F.col("transactions").desc(), F.col(f"{grain}_start").asc())
+    return active.withColumn("busy_rank", F.row_number().over(w).cast("int"))
 
 
 ACTIVITY_SERIES_SQL = f"""
@@ -667,22 +693,26 @@ FROM c
 """
 
 
-def geo_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    """Companies and their card spend by the country of their registered address.
+def geo_breakdown(spark: SparkSession, root: str, level: str = "country", country: str | None = None) -> DataFrame:
+    """Companies and their card spend by the place of their registered address.
 
+    ``level`` is ``country``, ``city`` or ``postcode`` (its first two
+    characters). With a ``country`` code, only addresses there count.
     Card spend is summed per company before meeting the (small) list of a
-    company's countries, so the hot company is one row on the join.
+    company's places, so the hot company is one row on the join.
     """
+    place = {"country": recode_country("country"), "city": F.nullif(F.trim("city"), F.lit("")),
+             "postcode": F.nullif(F.substring(F.trim("postcode"), 1, 2), F.lit(""))}[level]
     t = Tables(spark, root)
-    addr = (t.addresses.where(F.col("addressable_type") == "Company")
-            .select(F.col("addressable_id").alias("company_id"),
-                    recode_country("country").alias("country")).distinct())
+    there = F.lit(True) if country is None else recode_country("country") == country
+    addr = (t.addresses.where((F.col("addressable_type") == "Company") & there)
+            .select(F.col("addressable_id").alias("company_id"), place.alias(level)).distinct())
     comp = t.companies.select(F.col("id").alias("company_id"))
-    countries = (comp.join(addr, "company_id", "left")
-                 .select("company_id", F.coalesce("country", F.lit("Uncategorized")).alias("country"))
-                 .distinct())
+    places = (comp.join(addr, "company_id", "left" if country is None else "inner")
+              .select("company_id", F.coalesce(level, F.lit("Uncategorized")).alias(level))
+              .distinct())
     spend = card_spend(t).groupBy("company_id").agg(F.sum("spend").alias("_sum"))
-    return (countries.join(spend, "company_id", "left").groupBy("country")
+    return (places.join(spend, "company_id", "left").groupBy(level)
             .agg(F.count_distinct("company_id").alias("companies"),
                  F.round(F.sum("_sum"), 2).cast("decimal(38,2)").alias("volume")))
 
