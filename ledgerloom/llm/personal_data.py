@@ -4,8 +4,9 @@ Strict patterns find e-mail addresses, IP addresses, card and phone numbers as
 they are usually written. Loose generators propose further spans, which may
 overlap: card numbers with other separators, phone numbers without ``+``,
 spelled-out e-mail addresses. Boosted trees judge a span by its format and its
-surroundings. They learn from the corpus itself: numbers that pass the strict
-patterns against numbers of the same shape that fail their checks.
+surroundings. They learn from the corpus itself: what the strict patterns find
+is rewritten into the loose forms where it stands, against candidates that fail
+a check or plainly are something else, such as dates, amounts and order numbers.
 """
 
 from __future__ import annotations
@@ -36,6 +37,14 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[+(]?[0-9](?:[\x20()./_-]{0,3}[0-9]){7,}")
 _SPELLED = re.compile(r"[\w.+-]{1,64}\s?[\[(]?\b(?:at|AT)\b[\])]?\s?[\w-]{1,64}(?:\s?[\[(]?\b(?:dot|DOT)\b[\])]?\s?[\w-]{2,63})+")
 
+_TOP_LEVEL = frozenset("com org net edu gov mil int info biz dev app".split())
+# What a number plainly is if it isn't personal: a date, a span of years, an amount, or what its surroundings call it.
+_OTHER_FORM = re.compile(
+    r"(?:19|20)[0-9]{2}([-./])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])|[0-9]{1,2}([-./])[0-9]{1,2}\2(?:19|20)[0-9]{2}(?![0-9])"
+    r"|(?:1[5-9]|20)[0-9]{2}[\x20/-]{1,3}(?:1[5-9]|20)[0-9]{2}\Z|[0-9]{1,3}\.[0-9]{5,}\Z|[1-9][0-9]{0,2}(?:\.[0-9]{3})+\Z")
+_OTHER_BEFORE = re.compile(r"(?:\b(?:no|nr|id|ref|order|invoice|isbn|issn|version|account|serial|item|sku)\b[\s.:#]*|[#$€£=/_]\s?)\Z", re.I)
+_OTHER_AFTER = re.compile(r"\s?(?:[%$€£]|(?:USD|EUR|GBP|kg|km|bytes)\b)")
+
 
 def luhn(digits: str) -> bool:
     """Whether a card number's check digit is right."""
@@ -91,9 +100,27 @@ def loose_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _suffix(address: str) -> int:
+    """2 for a spelled-out address under a common top-level domain, 1 for one that may end in a country's, else 0."""
+    last = re.split(r"\W+", address.rstrip(")]"))[-1].lower()
+    return 2 if last in _TOP_LEVEL else int(len(last) == 2 and last.isalpha())
+
+
+def something_else(text: str, kind: int, start: int, end: int) -> bool:
+    """Whether a candidate fails its kind's check or plainly stands for something else."""
+    if kind == 0:
+        return not _suffix(text[start:end])
+    before, after = text[max(0, start - 24):start], text[end:end + 24]
+    return (kind == 2 and not luhn(_digits(text[start:end])) or before[-1:].isalnum() or after[:1].isalnum()
+            or bool(_OTHER_FORM.match(text[start:end]) or _OTHER_BEFORE.search(before) or _OTHER_AFTER.match(after)))
+
+
 def traits(text: str, kind: int, start: int, end: int) -> list[float]:
     """Format and surroundings of a span, as numbers."""
     span, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 24]
+    if kind == 0:
+        name = re.split(r"\s?[\[(]?\b(?:at|AT)\b", span)[0]
+        return [kind, _suffix(span), float("[" in span or "(" in span), float(bool(re.search(r"[0-9._+-]", name))), *[0.0] * 13]
     digits = _digits(span)
     groups = re.findall(r"[0-9]+", span)
     near = before + after
@@ -101,7 +128,7 @@ def traits(text: str, kind: int, start: int, end: int) -> list[float]:
         kind, len(digits), float(13 <= len(digits) <= 19 and luhn(digits)), len(set(digits)), len(groups), max(map(len, groups), default=0),
         float(span[:1] == "+" or span[:2] == "00"), float("(" in span), span.count("."), sum(c in " -" for c in span), len(span) - len(digits),
         float(before[-1:].isalnum()), float(after[:1].isalnum()), sum(c.isdigit() for c in near) / (len(near) + 1),
-        sum(c.isalpha() for c in near) / (len(near) + 1), float(before[-1:] in "\"'=#/_"),
+        sum(c.isalpha() for c in near) / (len(near) + 1), float(before[-1:] in "\"'=#/_"), float(something_else(text, kind, start, end)),
     ]
 
 
@@ -133,21 +160,63 @@ def _apart(spans: list[tuple[int, int, int]], taken: list[tuple[int, int]]) -> l
     return [c for c, k in zip(spans, before) if k == 0 or ends[k - 1] <= c[1]]
 
 
+def _checked(digits: str) -> str:
+    """The digits with the check digit that makes them a card number."""
+    return next(digits + c for c in "0123456789" if luhn(digits + c))
+
+
+def loose_forms(kind: int, span: str, words: list[str]) -> list[tuple[str, str, str, int]]:
+    """(before, form, after, label): other ways to write a strict span, and similar things that aren't personal data.
+
+    ``words`` are ordinary words of the text, for phrases that only look like a spelled-out address.
+    """
+    if kind == 0:
+        name, domain = span.split("@")
+        plain, labels = re.sub(r"[^A-Za-z].*", "", name) or "x", domain.split(".")
+        country = [*labels[:-1], "de"]
+        forms = [(n, at, dot, d) for n, d in ((name, labels), (plain, labels), (name, country)) for at, dot in ((" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"))]
+        forms.append((plain, " [at] ", " [dot] ", country))
+        phrases = [f"{a} at {b} dot {c}" for a, b, c in zip(words, words[1:], words[2:])]
+        return [("", n + at + dot.join(d), "", 1) for n, at, dot, d in forms] + [("", p, "", 0) for p in phrases]
+    digits = _digits(span)
+    if kind == 2:
+        def written(d: str) -> list[str]:
+            fours = [d[i:i + 4] for i in range(0, len(d), 4)]
+            return [sep.join(fours) for sep in (".", "/", "_", " - ", "  ")]
+        short, wrong = _checked(digits[:14]), digits[:-1] + str((int(digits[-1]) + 1) % 10)
+        right = [*written(digits), short, f"{short[:4]} {short[4:10]} {short[10:]}"]
+        failed = short[:-1] + str((int(short[-1]) + 1) % 10)
+        return [("", f, "", 1) for f in right] + [("", f, "", 0) for f in (*written(wrong), wrong, failed)] + [("id ", short, "", 0), ("a", short, "f", 0)]
+    groups = re.findall(r"[0-9]+", span)
+    own = groups[1:] if len(groups) > 1 and len(groups[0]) <= 3 else [digits[-10:-7], digits[-7:-4], digits[-4:]]
+    area, rest = own[0], own[1:]
+    joined = "".join(own)
+    right = [f"({area}) {'-'.join(rest)}", "-".join(own), ".".join(own), " ".join(own), joined, f"0{area}/{''.join(rest)}", f"0{area} {''.join(rest)}", f"00{' '.join(groups)}"]
+    other = [("no. ", joined, ""), ("#", joined, ""), ("a", joined, "f"), ("$", joined, ""), ("", joined, " EUR"), ("order ", "-".join(own), ""),
+             ("", f"20{digits[-2:]}-0{int(digits[-3]) % 9 + 1}-1{digits[-4]}", ""), ("", f"19{digits[-2:]}-20{digits[-4:-2]}", ""), ("", f"{digits[0]}.{joined}", "")]
+    return [("", f, "", 1) for f in right] + [(*f, 0) for f in other]
+
+
 def examples(text: str) -> list[list[float]]:
-    """Traits and label of a text's candidates.
+    """Traits and label of candidates like those that the trees will judge.
 
-    Strict spans are 1. Loose numbers that failed every check are 0, and so
-    is each card number with its last digit changed.
+    Strict spans are rewritten into loose forms where they stand. Of the
+    text's own loose candidates, only those that fail a check or plainly are
+    something else are taken, as 0; the others may be personal data.
     """
-    strict = strict_spans(text)
-    taken = sorted((s, e) for _, s, e in strict)
-    right = [[*traits(text, *c), 1.0] for c in strict if c[0] != 1]
+    strict, found = strict_spans(text), []
     for kind, start, end in strict:
-        if kind == 2:
-            left = max(0, start - 24)
-            wrong = text[left:end - 1] + str((int(text[end - 1]) + 1) % 10) + text[end:end + 24]
-            right.append([*traits(wrong, kind, start - left, end - left), 0.0])
-    return right + [[*traits(text, *c), 0.0] for c in _apart(loose_spans(text), taken) if c[0] != 0]
+        before, after = text[max(0, start - 24):start], text[end:end + 24]
+        if kind == 1 or before[-1:].isalnum() or after[:1].isalnum():
+            continue
+        words = re.findall(r"[^\W\d_]{2,}", text[max(0, start - 60):start])[1:] if kind == 0 else []
+        for left, form, right, label in loose_forms(kind, text[start:end], words):
+            around = before + left + form + right + after
+            span = (kind, len(before + left), len(before + left + form))
+            if span in loose_spans(around):
+                found.append([*traits(around, *span), float(label)])
+    own = _apart(loose_spans(text), sorted((s, e) for _, s, e in strict)) if strict else loose_spans(text)
+    return found + [[*traits(text, *c), 0.0] for c in own if something_else(text, *c)]
 
 
 def learn(docs: DataFrame, text_col: str = "text", most: int = FIT_ROWS) -> Judge:

@@ -197,6 +197,44 @@ def test_personal_data_of_odd_rows(spark):
     assert personal_data.redact("call +1 555 555 0100 now", "phone:5:20") == "call [phone] now"
 
 
+def test_loose_forms_of_personal_data_are_found(spark):
+    rng = random.Random(8)
+
+    def number(n):
+        return "".join(rng.choices("123456789", k=n))
+
+    def card():
+        return personal_data._checked("4" + number(14))
+
+    def prose(n):
+        return " ".join(rng.choices("the story of a river that runs in to town and is read by many people".split(), k=n))
+
+    # All addresses and numbers are made up for the test.
+    def strict():
+        return rng.choice([f"{prose(1)}.{number(2)}@mail.example.com", f"+1 ({number(3)}) 555-{number(4)}", card()])
+
+    def personal():
+        d = card()
+        return rng.choice([f"({number(3)}) 555-{number(4)}", f"030/{number(7)}", f"{number(3)}-555-{number(4)}", f"{d[:4]}.{d[4:8]}.{d[8:12]}.{d[12:]}",
+                           f"{d[:4]}/{d[4:8]}/{d[8:12]}/{d[12:]}", "jo at example dot com", "ann.lee [at] post [dot] example [dot] org"])
+
+    def other():
+        d = card()
+        return rng.choice(["look at polka dot dresses", f"order no. {number(10)}", f"2021-0{number(1)}-1{number(1)}", f"{d[:4]}.{d[4:8]}.{d[8:12]}.{d[12:15]}{(int(d[15]) + 1) % 10}",
+                           f"token a{number(10)}f", "1914-1918", f"$ {number(9)}"])
+
+    # The corpus also holds many loose forms, which must not count against them.
+    rows = [(i, f"{prose(12)} {make()} {prose(12)}") for i in range(900) for make in [(strict, personal, other)[i % 3]]]
+    judge = personal_data.learn(spark.createDataFrame(rows, "doc_id long, text string"))
+    hits = wrong = 0
+    for _ in range(400):
+        before, span, decoy = prose(9) + " ", personal(), other()
+        found = judge.added(before + span + " " + prose(9), [])
+        hits += [(s, e) for _, s, e in found] == [(len(before), len(before + span))]
+        wrong += bool(judge.added(f"{before}{decoy} {prose(9)}", []))
+    assert hits >= 380 and wrong <= 4
+
+
 def test_main_text_loses_repeated_branches(spark):
     def page(i):
         return (f"<html><body><div class='top'><p>Same words on all pages</p></div><div class='story'><p>Story {i} &amp; <b>more</b>\n text"
