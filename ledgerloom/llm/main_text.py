@@ -5,7 +5,8 @@ class. A branch matters if pages differ in it: in its layout (which children
 it has) or in its content (text blocks that few pages share). Menus, notices
 and footers repeat, so their entropy is low, and each page loses them. Adverts
 and reader comments differ from page to page as articles do; they are told by
-what their elements are called, as is an article that says so.
+what their elements are called, as is an article that says so. A name says
+nothing about an element that holds the article: it may tell of the layout.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import html
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +40,10 @@ _NOISE_TAGS = frozenset("head nav footer aside form button dialog menu".split())
 _NOISE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|header|cookies?|consent|notices?|popup|modal"
     r"|newsletter|subscribe|share|social|related|comments?|replies|respond|disqus)(?=$|[\s_-])", re.I)
+# Noise names that also describe the layout of what is around the article.
+_LAYOUT_NAMES = re.compile(r"(?:^|[\s_-])(?:banner|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|header)(?=$|[\s_-])", re.I)
+# Names such as no-sidebar or has-comments tell what a page has, not what the element is.
+_MODIFIERS = re.compile(r"(?:^|(?<=\s))(?:no|has|with|without|hide|show)[_-]\S+", re.I)
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|main|article-body|post-content|entry-content)(?=$|\s)", re.I)
 
 
@@ -97,16 +103,59 @@ def _trunk(path: tuple[str, ...]) -> int:
     return sum(e.partition(".")[0] in ("html", "body") for e in path[:2])
 
 
+@lru_cache(1 << 14)
 def role(element: str) -> int:
     """1 for an element that calls itself the article, -1 for one that says it's something else, else 0."""
     tag, _, names = element.partition(".")
     if tag in ("article", "main"):
         return 1
-    if tag in _NOISE_TAGS or names and _NOISE_NAMES.search(names):
+    if tag in ("html", "body"):
+        return 0
+    if tag in _NOISE_TAGS or names and _NOISE_NAMES.search(_MODIFIERS.sub("", names)):
         return -1
     return int(bool(names and _MAIN_NAMES.search(names)))
 
 
+@lru_cache(1 << 14)
+def _may_enclose(element: str, declared: bool) -> bool:
+    """Whether an element that is noise by name may hold the article, which is ``declared`` in it or not."""
+    tag, _, names = element.partition(".")
+    if tag in _NOISE_TAGS and tag != "form":
+        return False
+    return declared or not _NOISE_NAMES.search(_LAYOUT_NAMES.sub(" ", _MODIFIERS.sub("", names)))
+
+
+def _roles(found: list[tuple[tuple[str, ...], str]], low: set[str]) -> list[list[int]]:
+    """The role of each element around each block, with 0 for noise names of elements that enclose the article.
+
+    An element encloses it if the text in it, without noise further inside,
+    is longer than all text outside of noise, and no article is declared there.
+    Comments and the like may hold long articles too, so where a name speaks of
+    them, the headline has to be inside, or nothing outside.
+    """
+    roles = [[role(e) for e in path] for path, _ in found]
+    while True:
+        free, inside, headed = 0, {}, set()
+        for (path, text), own in zip(found, roles):
+            article = own.index(1) if 1 in own else len(own)
+            if -1 not in own[:article]:
+                if article < len(own):
+                    return roles
+                free += len(text) * (not any("/".join(path[:i + 1]) in low for i in range(len(path))))
+            elif all(r != -1 or _may_enclose(e, i < article < len(own)) for i, (e, r) in enumerate(zip(path, own))):
+                outer = path[:own.index(-1) + 1]
+                if not any("/".join(path[:i + 1]) in low for i in range(len(outer), len(path))):
+                    inside[outer] = inside.get(outer, 0) + len(text)
+                    if _may_enclose(outer[-1], False) or path[-1].partition(".")[0] == "h1":
+                        headed.add(outer)
+        outer = max((o for o in inside if o in headed or not free), key=inside.get, default=None)
+        if outer is None or inside[outer] <= free:
+            return roles
+        for (path, _), own in zip(found, roles):
+            if path[:len(outer)] == outer:
+                own[len(outer) - 1] = 0
+
+
 def main_text(page: str | None, low: set[str]) -> str:
     """The page's text without branches that are noise by name or listed in ``low``.
 
@@ -114,15 +163,16 @@ def main_text(page: str | None, low: set[str]) -> str:
     that is listed itself, as where a site has the same article on several
     pages, loses only what is noise by name.
     """
-    found = [(p, t, [role(e) for e in p]) for p, t in blocks(page)]
-    declared = any(1 in r for _, _, r in found)
+    found = blocks(page)
+    roles = _roles(found, low)
+    declared = any(1 in r and -1 not in r for r in roles)
     texts = []
-    for path, text, roles in found:
-        if -1 in roles or declared and 1 not in roles or not declared and "header" in path:
+    for (path, text), own in zip(found, roles):
+        if -1 in own or declared and 1 not in own or not declared and "header" in path:
             continue
         listed = ["/".join(path[:i + 1]) in low for i in range(len(path))]
         if declared:
-            article = roles.index(1)
+            article = own.index(1)
             listed = [] if listed[article] else listed[article + 1:]
         if not any(listed):
             texts.append(text)

@@ -254,3 +254,18 @@ def test_main_text_loses_repeated_branches_of_articles(spark):
     got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     copied = "Head one Seen on all pages Story one"  # an article that repeats as a whole stays whole
     assert got == {i: f"Head {i} Story {i}" for i in range(8)} | dict.fromkeys(range(10, 14), copied)
+
+
+def test_names_around_the_article_are_no_noise():
+    story = "<h1>Head</h1><p>The whole story of the day, told at length</p>"
+    aside = "<div class='sidebar'>Other</div><div class='comments'>Reader</div>"
+    whole = "Head The whole story of the day, told at length"
+    for article in (f"<article>{story}</article>", f"<div class='story'>{story}</div>"):
+        for start in ("<html class='no-comments'><body class='single no-sidebar'>", "<body class='has-header'>", "<body class='share'>",
+                      "<body><div class='layout right-sidebar'>", "<body><form action='/'>", "<body><form><div class='menu-left'>",
+                      *["<body><div>Site</div><div class='page comments-open'>"] * ("<article" in article)):
+            assert main_text.main_text(start + article + aside, set()) == whole, start
+    # Comments may be longer than the article, and declared as articles of their own.
+    for comment in ("<p>Long words</p>" * 20, "<article>Long words</article>" * 20):
+        for article in (f"<article>{story}</article>", f"<div class='story'>{story}</div>"):
+            assert "Long" not in main_text.main_text(f"<body>{article}<div class='comments'>{comment}</div>", set())
