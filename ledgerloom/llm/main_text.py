@@ -156,25 +156,41 @@ def _roles(found: list[tuple[tuple[str, ...], str]], low: set[str]) -> list[list
                 own[len(outer) - 1] = 0
 
 
+def _separate(found: list[tuple[tuple[str, ...], str]], articles: list[int | None], low: set[str]) -> set[str]:
+    """Listed branches of articles that are boxes of their own, not part of the article's flow.
+
+    Headings, paragraphs, lists and tables are flow, and so is a box of
+    headings only, or one without which the article has headings only.
+    """
+    boxes, flows = set(), False
+    for (path, _), article in zip(found, articles):
+        if article is None or re.match(r"h[1-6]\b", path[-1]):
+            continue
+        own = {"/".join(path[:i + 1]) for i in range(article + 1, len(path)) if path[i].startswith(("div.", "section"))} & low
+        boxes |= own
+        flows |= not own
+    return boxes if flows else set()
+
+
 def main_text(page: str | None, low: set[str]) -> str:
     """The page's text without branches that are noise by name or listed in ``low``.
 
-    If an element calls itself the article, only articles are returned. One
-    that is listed itself, as where a site has the same article on several
-    pages, loses only what is noise by name.
+    If an element calls itself the article, only articles are returned, and
+    of their listed branches only separate boxes are removed. An article that
+    is listed itself, as where a site has the same one on several pages,
+    loses only what is noise by name.
     """
     found = blocks(page)
     roles = _roles(found, low)
-    declared = any(1 in r and -1 not in r for r in roles)
+    articles = [r.index(1) if 1 in r and -1 not in r else None for r in roles]
+    declared = any(a is not None for a in articles)
+    boxes = _separate(found, articles, low) if declared and low else low
     texts = []
-    for (path, text), own in zip(found, roles):
-        if -1 in own or declared and 1 not in own or not declared and "header" in path:
+    for (path, text), own, article in zip(found, roles, articles):
+        if -1 in own or declared and article is None or not declared and "header" in path:
             continue
-        listed = ["/".join(path[:i + 1]) in low for i in range(len(path))]
-        if declared:
-            article = own.index(1)
-            listed = [] if listed[article] else listed[article + 1:]
-        if not any(listed):
+        first = article + 1 if declared else 0
+        if declared and "/".join(path[:first]) in low or not any("/".join(path[:i + 1]) in boxes for i in range(first, len(path))):
             texts.append(text)
     return " ".join(texts)
 

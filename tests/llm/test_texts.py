@@ -269,3 +269,16 @@ def test_names_around_the_article_are_no_noise():
     for comment in ("<p>Long words</p>" * 20, "<article>Long words</article>" * 20):
         for article in (f"<article>{story}</article>", f"<div class='story'>{story}</div>"):
             assert "Long" not in main_text.main_text(f"<body>{article}<div class='comments'>{comment}</div>", set())
+
+
+def test_articles_keep_recurring_headings_and_paragraphs(spark):
+    def recipe(i):
+        return (f"<body><article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>Salt<li>Thing {i}</ul><div class='title'><h2>Method</h2></div>"
+                f"<p>Cook {i}</p><p>Serve hot</p><div class='box'><p>Seen on all pages</p></div></article>")
+
+    rows = [(i, f"http://food.example/{i}", recipe(i)) for i in range(8)]
+    rows += [(i, f"http://flow.example/{i}", f"<body><article><h1>Head {i}</h1><p>One text</p></article>") for i in (20, 21)]
+    rows += [(i, f"http://box.example/{i}", f"<body><article><h1>Head {i}</h1><div class='body'><p>One text</p></div></article>") for i in (30, 31)]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == ({i: f"Dish {i} Ingredients Salt Thing {i} Method Cook {i} Serve hot" for i in range(8)}
+                   | {i: f"Head {i} One text" for i in (20, 21, 30, 31)})
