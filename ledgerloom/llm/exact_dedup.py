@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.shared import BLANKS, one_row_per_id, saved
+from ledgerloom.llm.shared import BLANKS, one_row_per_key, saved, with_row_key
 
 
 def without_blanks(text: Column) -> Column:
@@ -80,9 +80,10 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows that stay, with all their columns."""
-    keep = exact_groups(docs, id_col, text_col).where("kept").select(F.col("id").alias("_keep")).distinct()
-    return one_row_per_id(docs, keep, id_col)
+    """The rows that stay, with all their columns: one for each text, whatever the ids."""
+    keyed = with_row_key(docs, id_col, text_col)
+    keep = exact_groups(keyed, "_row", text_col).where("kept").select(F.col("id").alias("_keep")).distinct()
+    return one_row_per_key(keyed, keep)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.shared import saved, word_count
+from ledgerloom.llm.shared import saved, with_row_key, word_count
 
 WEIGHTS = (5, 2, 1)
 # Words of the mix for each word of the input, and the most copies of a source.
@@ -92,13 +92,16 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-           weights: Sequence[float] = WEIGHTS, total: float = TOTAL, most: float = MOST, seed: int = 11) -> DataFrame:
+           weights: Sequence[float] = WEIGHTS, total: float = TOTAL, most: float = MOST, seed: int = 11,
+           drawn_by: Sequence[str] = ("id",)) -> DataFrame:
     """``id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` of every row.
 
     A size is a number of words; a NULL text has none, and rows without words
     get no copies. Rows that repeat an id count on their own. The same rows
-    give the same copies on every run.
+    give the same copies on every run; ``drawn_by`` are the expressions of
+    ``id`` that their luck depends on.
     """
+    names = [F.expr(e) for e in drawn_by]
     rows = saved(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "sizes")
     targets = source_targets(rows, weights, total, most).withColumnRenamed("source", "_source")
     share = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -107,8 +110,8 @@ def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
         "p", F.greatest(F.lit(0.0), F.col("share") - F.col("whole"))).drop("share")
     settled = None
     for level, cells in enumerate(LEVELS):
-        luck = F.pmod(F.xxhash64("id", F.lit(seed + level)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        cell = F.pmod(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(LEVELS[0])), F.lit(cells))
+        luck = F.pmod(F.xxhash64(*names, F.lit(seed + level)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        cell = F.pmod(F.pmod(F.xxhash64(*names, F.lit(seed)), F.lit(LEVELS[0])), F.lit(cells))
         dealt = state.drop("cell", "luck").withColumns({"cell": cell.cast("long"), "luck": luck})
         dealt = dealt.repartition("source", "cell").sortWithinPartitions("source", "cell", F.desc("size"), "id")
         after = saved(dealt.mapInArrow(_settle, dealt.schema), "mixing")
@@ -120,10 +123,13 @@ def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
         "id", "source", "size", "source_size", "target", (F.col("whole") + F.col("p")).cast("long").alias("copies"))
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """Each row as often as the mix takes it, with all its columns; rows that repeat an id share one decision."""
-    taken = copies(docs, id_col, **options).where("copies > 0").groupBy(F.col("id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
-    repeated = docs.join(taken, F.col(id_col).eqNullSafe(F.col("_id")))
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Each row as often as the mix takes it, with all its columns; rows with the same id and text share one decision."""
+    keyed = with_row_key(docs, id_col, text_col)
+    # Where the id is missing, the text decides; hashes pass over NULL.
+    drawn_by = ("id.id", "if(id.unnamed, id.digest, NULL)")
+    taken = copies(keyed, "_row", text_col, drawn_by=drawn_by, **options).where("copies > 0").groupBy(F.col("id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
+    repeated = keyed.join(taken, F.col("_row").eqNullSafe(F.col("_id")))
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 

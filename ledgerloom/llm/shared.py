@@ -53,14 +53,24 @@ def components(edges: DataFrame) -> DataFrame:
         links = saved(small.union(lowest.select("u", F.col("m").alias("v"))).distinct(), "links")
 
 
-def one_row_per_id(docs: DataFrame, keep: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is in ``keep`` (distinct ids), one for each id.
+def with_row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Add ``_row``, which only rows with the same id and the same text share.
 
-    Only ids that occur on several rows are shuffled with their texts.
+    Ids may be missing or repeated, so they don't tell rows apart on their own.
+    Keys are ordered by id, missing ones last.
     """
-    repeated = docs.groupBy(id_col).count().where("count > 1").select(id_col)
-    kept = docs.join(keep, F.col(id_col).eqNullSafe(keep["_keep"]), "left_semi")
-    twice = repeated.select(F.col(id_col).alias("_again"))
-    same = F.col(id_col).eqNullSafe(F.col("_again"))
+    digest = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
+    return docs.withColumn("_row", F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest.alias("digest")))
+
+
+def one_row_per_key(docs: DataFrame, keep: DataFrame) -> DataFrame:
+    """Rows of ``docs`` (from ``with_row_key``) whose key is in ``keep`` (distinct ``_keep``), one for each key.
+
+    Only keys that occur on several rows are shuffled with their texts.
+    """
+    repeated = docs.groupBy("_row").count().where("count > 1").select("_row")
+    kept = docs.join(keep, F.col("_row").eqNullSafe(keep["_keep"]), "left_semi")
+    twice = repeated.select(F.col("_row").alias("_again"))
+    same = F.col("_row").eqNullSafe(F.col("_again"))
     return kept.join(twice, same, "left_anti").unionByName(
-        kept.join(twice, same, "left_semi").dropDuplicates([id_col]))
+        kept.join(twice, same, "left_semi").dropDuplicates(["_row"])).drop("_row")

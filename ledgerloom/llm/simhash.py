@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.shared import components, one_row_per_id, saved
+from ledgerloom.llm.shared import components, one_row_per_key, saved, with_row_key
 
 SEED = 42
 MAX_BITS = 3
@@ -211,8 +211,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of near copies, the one with the smallest id, with all columns."""
-    keep = near_groups(docs, id_col, text_col).select(F.col("component_id").alias("_keep")).distinct()
-    return one_row_per_id(docs, keep, id_col)
+    keyed = with_row_key(docs, id_col, text_col)
+    keep = near_groups(keyed, "_row", text_col).select(F.col("component_id").alias("_keep")).distinct()
+    return one_row_per_key(keyed, keep)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,7 +153,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.5) -> DataFrame:
-    """The rows that score under the threshold, with all their columns."""
-    found = scores(docs, model)
-    toxic = found.where(F.col("score") >= threshold).select(F.col("id").alias("_toxic")).distinct()
-    return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col("_toxic")), "left_anti")
+    """The rows that score under the threshold, with all their columns; each row is judged by its own text."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = shared.value
+        for batch in batches:
+            yield batch.filter(pa.array([machine.score(terms(t)) < threshold for t in batch.column(at).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

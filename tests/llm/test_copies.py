@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import exact_dedup, simhash
+from ledgerloom.llm import exact_dedup, mixing, simhash, toxicity
 from ledgerloom.llm.shared import components
 
 SCHEMA = "doc_id long, text string, id string"
@@ -116,3 +116,23 @@ def test_near_groups_handle_odd_rows(spark):
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r.root for r in components(edges).collect()} == {0}
+
+
+def test_missing_and_repeated_ids_lose_no_texts(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 10**6, 30)) for _ in range(60)]
+    rows = [((None, 7, i)[i % 3], t, "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, *rows[:6], (None, " " + texts[3], "x")], SCHEMA)
+    longest = sorted([" " + t if i == 3 else t for i, t in enumerate(texts)])
+    assert sorted(r.text for r in exact_dedup.drop_copies(docs).collect()) == longest
+    near = simhash.drop_near_copies(docs)
+    assert near.columns == docs.columns and sorted(r.text.strip() for r in near.collect()) == sorted(texts)
+
+    insults = docs.withColumn("text", F.when(F.col("text") == texts[0], "idiot").when(F.col("text") == texts[1], "idiot").otherwise(F.col("text")))
+    term = toxicity.terms("idiot")
+    model = toxicity.FactorizationMachine(term, -5.0, np.array([10.0]), np.zeros((1, 2)))
+    assert sorted(r.text for r in toxicity.drop_toxic(insults, model).collect()) == sorted(r.text for r in insults.where("text <> 'idiot'").collect())
+
+    sourced = spark.createDataFrame([(None, t, "ab"[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    taken = mixing.copies(sourced).agg(F.sum("copies")).first()[0]
+    assert abs(mixing.mix(sourced).count() - taken) <= 2
