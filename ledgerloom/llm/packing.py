@@ -145,7 +145,7 @@ def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, capacity
         for batch in batches:
             row, found = [], []
             for i, text in enumerate(batch.column(1)):
-                ids = np.append(encode(text.as_py(), tokenizer), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(encode(text.as_py(), tokenizer, added=True), END_OF_DOCUMENT).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0

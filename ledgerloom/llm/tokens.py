@@ -22,7 +22,8 @@ def default_tokenizer() -> str:
 
 
 @cache
-def _encoders(path: str) -> tuple[tiktoken.Encoding, Tokenizer]:
+def _encoders(path: str) -> tuple[tiktoken.Encoding, Tokenizer, Tokenizer, re.Pattern]:
+    """A fast encoder, one that spells out added tokens as well, one that knows them, and a pattern of their literals."""
     whole = Tokenizer.from_file(path)
     whole.encode_special_tokens = True
     with open(path, encoding="utf-8") as file:
@@ -33,14 +34,22 @@ def _encoders(path: str) -> tuple[tiktoken.Encoding, Tokenizer]:
     others = [b for b in range(256) if b not in set(printable)]
     spelled = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(spelled[c] for c in token): i for token, i in saved["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), whole
+    literals = re.compile("|".join(map(re.escape, sorted(special))) or r"(?!)")
+    return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), whole, Tokenizer.from_file(path), literals
 
 
-def encode(text: str | None, path: str) -> np.ndarray:
-    """Token ids of a text without special tokens; none for NULL."""
+def encode(text: str | None, path: str, added: bool = False) -> np.ndarray:
+    """Token ids of a text; none for NULL.
+
+    The literal of an added token, such as the end-of-document mark, is one id
+    if ``added``, as the vocabulary's own tokenizer has it. Otherwise it's
+    spelled out like any text, so that it can't pass for a separator.
+    """
     if not text:
         return np.empty(0, np.uint32)
-    fast, whole = _encoders(path)
+    fast, whole, knowing, literals = _encoders(path)
+    if added and literals.search(text):
+        return np.array(knowing.encode(text, add_special_tokens=False).ids, np.uint32)
     if _LONG_RUN.search(text):
         return np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
     return np.array(fast.encode_ordinary(text), np.uint32)

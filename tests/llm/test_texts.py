@@ -123,6 +123,16 @@ def test_tokens_are_those_of_the_whole_tokenizer():
         assert encode(text, default_tokenizer()).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_literals_of_added_tokens(spark):
+    whole, path = Tokenizer.from_file(default_tokenizer()), default_tokenizer()
+    text = "a<|endoftext|>b"
+    ids = whole.encode(text, add_special_tokens=False).ids
+    assert encode(text, path, added=True).tolist() == ids and len(ids) == 3
+    assert ids[1] not in encode(text, path)
+    row = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.length, row.ids_crc32) == (4, zlib.crc32(np.array([*ids, 0], "<u4").tobytes()))
+
+
 def test_separators_are_found_across_blocks(spark, tmp_path):
     rng = np.random.default_rng(1)
     expected = set()
