@@ -97,46 +97,70 @@ def pending_reviews(spark: SparkSession, root: str, home: str = HOME_COUNTRY) ->
                     (has_account & F.coalesce(F.col("stage") < 5, F.lit(True))).alias("review_pending"))
 
 
-# Lifecycle stages and profile roles kept by default in owner activity.
-ACTIVITY_STAGES = ("5", "6", "7", "8")
-ACTIVITY_ROLES = (0, 1, 2, 3)
+# CRM profiles of account managers, and stages of roll-outs that are no longer followed.
+MANAGER_PROFILES = ("AM", "AM Leader")
+LOST_STAGES = ("Churned",)
 
 
-def owner_activity(records: DataFrame, companies: DataFrame, users: DataFrame, profiles: DataFrame,
-                   stages=ACTIVITY_STAGES, roles=ACTIVITY_ROLES) -> DataFrame:
-    """Attach the CRM owner (account manager) and the owner's user profile to logged records.
+def owner_activity(spark: SparkSession, root: str, profiles=MANAGER_PROFILES, without_stages=LOST_STAGES) -> DataFrame:
+    """Logged calls and deployments with the CRM user behind them, for users of chosen profiles.
 
-    ``records`` holds (record_id, company_id, kind, at), such as calls and
-    deployments. Records of companies outside the chosen stages, or whose
-    owner profile has another role, are left out; repeats collapse.
+    A call belongs to the users whose name is the caller's, in any case; a
+    deployment to its owner. Deployments in a left-out stage or without a stage
+    are dropped, and so are repeated records. ``company_id`` is the customer that
+    bears the deployment's company name, NULL if there is none or several.
     """
-    stage = jsonfn.stage_digit("flags")
-    comp = (companies.select(F.col("id").alias("company_id"), "manager_id", "owner_id", stage.alias("stage"))
-            .where(F.col("stage").isin(list(stages))))
-    managers = users.select(F.col("id").alias("manager_id"), F.col("email").alias("manager_email"))
-    owner_profiles = (profiles.select(F.col("user_id").alias("owner_id"), "company_id",
-                                      F.col("id").alias("owner_profile_id"), "role")
-                      .where(F.col("role").isin(list(roles))))
-    j = (records.join(comp, "company_id").join(managers, "manager_id", "left")
-         .join(owner_profiles, ["owner_id", "company_id"]))
-    return j.select("record_id", "kind", "at", "company_id", "stage", "manager_id", "manager_email",
-                    "owner_profile_id", "role").distinct()
-
-
-def partner_call_counts(calls: DataFrame, until: str) -> DataFrame:
-    """Distinct e-mail addresses in call payloads per method and call time, summed per method.
-
-    ``calls`` holds (method, called_at, payload) with the addresses in the
-    payload's ``email`` field or ``emails`` array. Calls after ``until`` are
-    left out.
+    t = Tables(spark, root)
+    records = t.crm_records
+    people = (records.where((F.col("object") == "User") & F.col("profile").isin(list(profiles)))
+              .select(F.col("id").alias("owner_id"), F.col("name").alias("owner_name"), "profile").distinct())
+    calls = (records.where(F.col("object") == "Call").select("id", "object", F.col("called_at").alias("at"), F.lower("caller_name").alias("caller"), "direction", "duration")
+             .distinct().join(people, F.col("caller") == F.lower("owner_name")).drop("caller"))
+    names = t.companies.groupBy("name").agg(F.min("id").alias("company_id"), F.max("id").alias("_last")).where("company_id = _last").drop("_last")
+    rollouts = (records.where((F.col("object") == "Deployment") & ~F.col("stage").isin(list(without_stages)))
+                .select("id", "object", F.col("created_at").alias("at"), "company_name", "stage", "owner_id").distinct()
+                .join(people, "owner_id").join(names, F.col("company_name") == F.col("name"), "left").drop("name"))
+    both = calls.unionByName(rollouts, allowMissingColumns=True)
+    return both.select("id", F.lower("object").alias("kind"), "at", "owner_id", "owner_name", "profile", "direction", "duration",
+                       "company_name", "company_id", "stage")
+
+
+OWNER_ACTIVITY_SQL = """
+WITH u AS (SELECT DISTINCT id AS owner_id, name AS owner_name, profile FROM crm_records WHERE object = 'User' AND profile IN ('AM', 'AM Leader')),
+c AS (SELECT DISTINCT id, called_at, caller_name, direction, duration FROM crm_records WHERE object = 'Call'),
+d AS (SELECT DISTINCT id, created_at, company_name, stage, owner_id FROM crm_records WHERE object = 'Deployment' AND stage <> 'Churned'),
+n AS (SELECT name, min(id) AS company_id FROM companies GROUP BY 1 HAVING count(DISTINCT id) = 1)
+SELECT c.id, 'call' AS kind, called_at AS "at", owner_id, owner_name, profile, direction, duration,
+  CAST(NULL AS VARCHAR) AS company_name, CAST(NULL AS VARCHAR) AS company_id, CAST(NULL AS VARCHAR) AS stage
+FROM c JOIN u ON lower(caller_name) = lower(owner_name)
+UNION ALL
+SELECT d.id, 'deployment', created_at, owner_id, owner_name, profile, NULL, NULL, company_name, n.company_id, stage
+FROM d JOIN u USING (owner_id) LEFT JOIN n ON n.name = company_name
+"""
+
+# Longer method names are the same method with a suffix.
+METHOD_LENGTH = 14
+
+
+def partner_call_counts(spark: SparkSession, root: str, until: str = "2024-01-01") -> DataFrame:
+    """E-mail addresses in the partner's API calls: distinct ones per method and time of a batch, summed per method.
+
+    Methods are cut to ``METHOD_LENGTH`` characters. Addresses are compared in
+    lower case. Calls after ``until`` are left out; those whose message can't be
+    read count as a call without an address.
     """
-    v = jsonfn.parse("payload")
-    one = jsonfn.text_field(v, "$.email")
-    many = F.try_variant_get(v, "$.emails", "array<string>")
-    emails = F.array_compact(F.array_union(F.coalesce(many, F.array().cast("array<string>")),
-                                           F.array(one)))
-    c = (calls.where(F.col("called_at") <= F.lit(until).cast("timestamp_ntz"))
-         .select("method", "called_at", F.explode_outer(emails).alias("email")))
-    per_call = c.groupBy("method", "called_at").agg(F.count_distinct("email").alias("emails"))
-    return per_call.groupBy("method").agg(F.count(F.lit(1)).alias("call_times"),
-                                          F.sum("emails").cast("bigint").alias("emails"))
+    mail = F.lower(jsonfn.text_field(jsonfn.parse("message"), "$.mail"))
+    calls = (Tables(spark, root).partner_calls.where(F.col("created_at") <= F.lit(until).cast("timestamp_ntz"))
+             .select(F.left("method", F.lit(METHOD_LENGTH)).alias("method"), "created_at", mail.alias("mail")))
+    batches = calls.groupBy("method", "created_at").agg(F.count("*").alias("calls"), F.count_distinct("mail").alias("mails"))
+    return batches.groupBy("method").agg(F.count("*").alias("batches"), F.sum("calls").alias("calls"), F.sum("mails").alias("mails"))
+
+
+PARTNER_CALL_COUNTS_SQL = """
+WITH c AS (
+  SELECT left(method, 14) AS method, created_at, lower(json_extract_string(CASE WHEN json_valid(message) THEN message END, '$.mail')) AS mail
+  FROM partner_calls WHERE created_at <= TIMESTAMP '2024-01-01'
+),
+b AS (SELECT method, created_at, count(*) AS calls, count(DISTINCT mail) AS mails FROM c GROUP BY 1, 2)
+SELECT method, count(*) AS batches, CAST(sum(calls) AS BIGINT) AS calls, CAST(sum(mails) AS BIGINT) AS mails FROM b GROUP BY 1
+"""

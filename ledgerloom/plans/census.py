@@ -389,3 +389,25 @@ SELECT c.status,
   nullif(count(*) FILTER (WHERE l.type = 2), 0) AS type_2, nullif(count(*) FILTER (WHERE l.type = 3), 0) AS type_3
 FROM cards c JOIN licenses l ON c.license_id = l.id GROUP BY 1
 """
+
+
+def licence_role_census(spark: SparkSession, root: str) -> DataFrame:
+    """Live cardholders by role and the type of licence behind their live cards; NULL for those without one."""
+    t = Tables(spark, root)
+    people = t.user_profiles.where(F.col("active") & F.col("archived_at").isNull() & F.col("deleted_at").isNull())
+    cards = t.cards.where(F.col("deleted_at").isNull() & F.col("deprecated_at").isNull() & F.col("disable_at").isNull()
+                          & F.col("user_profile_id").isNotNull())
+    licences = t.licenses.where(F.col("ended_at").isNull()).select(F.col("id").alias("license_id"), F.col("type").alias("license_type"))
+    held = (cards.select("license_id", F.col("user_profile_id").alias("id"), F.col("id").alias("card_id"))
+            .join(licences, "license_id").select("id", "license_type", "card_id"))
+    return (people.select("id", "user_id", "role").join(held, "id", "left").groupBy("role", "license_type")
+            .agg(F.count_distinct("id").alias("profiles"), F.count_distinct("user_id").alias("users"), F.count_distinct("card_id").alias("cards")))
+
+
+LICENCE_ROLE_CENSUS_SQL = """
+WITH p AS (SELECT * FROM user_profiles WHERE active AND archived_at IS NULL AND deleted_at IS NULL),
+h AS (SELECT c.user_profile_id, c.id AS card_id, l.type FROM cards c JOIN licenses l ON c.license_id = l.id
+      WHERE c.deleted_at IS NULL AND c.deprecated_at IS NULL AND c.disable_at IS NULL AND l.ended_at IS NULL)
+SELECT p.role, h.type AS license_type, count(DISTINCT p.id) AS profiles, count(DISTINCT p.user_id) AS users, count(DISTINCT h.card_id) AS cards
+FROM p LEFT JOIN h ON h.user_profile_id = p.id GROUP BY 1, 2
+"""

@@ -15,8 +15,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.clustering import kmeans, nearest_centre
 from ledgerloom.plans.series import fuel_log
-from ledgerloom.plans.stats import split_column
+from ledgerloom.plans.spine import CARD_EXPENSE
+from ledgerloom.plans.stats import fit_scales, split_column
 from ledgerloom.session import reuse, shared_dir
 from ledgerloom.sources.tables import Tables
 
@@ -429,3 +431,34 @@ SELECT period, CAST(bs AS DECIMAL(38,3)) AS before_total,
   CAST({_half_even_sql('CAST(a_s AS DECIMAL(38,12)) / an')} AS DECIMAL(38,3)) AS after_mean
 FROM m
 """
+
+
+# --------------------------------------------------------------------------
+# Segments of companies
+# --------------------------------------------------------------------------
+
+SEGMENT_FEATURES = ("spend", "payments", "mean_ticket")
+
+
+def company_spending(expenses: DataFrame) -> DataFrame:
+    """Card spend, number of payments and mean ticket of each company that has any."""
+    amounts = expenses.where((F.col("source_type") == CARD_EXPENSE) & F.col("amount").isNotNull())
+    sums = amounts.groupBy("company_id").agg(F.sum(-F.col("amount")).cast("decimal(38,2)").alias("spend"), F.count("amount").alias("payments"))
+    return sums.withColumn("mean_ticket", F.col("spend").cast("double") / F.col("payments"))
+
+
+def company_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Companies in k groups of similar card spending, with each group's centre in original units.
+
+    Features are standardised first, so that none outweighs the others. Groups
+    are numbered by the spend of their centre.
+    """
+    companies = reuse(company_spending(Tables(spark, root).expenses))
+    scales = fit_scales(companies, SEGMENT_FEATURES)
+    columns = [f"z_{c}" for c in SEGMENT_FEATURES]
+    points = companies.withColumns({f"z_{c}": scale.apply(F.col(c), constant=0.0) for c, scale in scales.items()})
+    centres = sorted([scales[c].undo(z) for c, z in zip(SEGMENT_FEATURES, centre)] + centre for centre in kmeans(points, columns, k))
+    segment = nearest_centre(columns, [c[len(columns):] for c in centres]) if centres else F.lit(None).cast("int")
+    centre = {f"centre_{c}": F.get(F.array(*(F.lit(float(row[i])) for row in centres)).cast("array<double>"), F.col("segment"))
+              for i, c in enumerate(SEGMENT_FEATURES)}
+    return points.withColumn("segment", segment).withColumns(centre).drop(*columns)

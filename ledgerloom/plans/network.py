@@ -20,8 +20,6 @@ from ledgerloom.sources.tables import Tables
 MESSAGE_FIELDS = ("merchant_name", "merchant_city", "merchant_country", "merchant_postcode",
                   "merchant_id", "description", "category_code", "category_text", "link_id",
                   "acquirer_id", "terminal_id", "terminal_type", "entry_mode")
-# Failure causes of declined payments by network status code.
-FAILURE_CAUSES = {5: "Do Not Honour", 7: "Pick Up Card", 12: "Invalid Transaction"}
 
 
 def is_authorisation():
@@ -158,35 +156,19 @@ WHERE transaction_type = 16 AND transaction_status = 19 AND length(link) = 19 AN
 """
 
 
-def failure_causes(spark: SparkSession, root: str, categories=FUEL_CATEGORIES,
-                   causes=FAILURE_CAUSES) -> DataFrame:
-    """Declined payments per lower-cased failure cause, for merchants of a segment.
+def failure_causes(spark: SparkSession, root: str, categories=FUEL_CATEGORIES) -> DataFrame:
+    """Failed card payments per lower-cased cause, for the merchants of a segment.
 
-    A message belongs to a merchant when its payload's merchant name equals
-    the merchant's name, both trimmed and lower-cased. Merchant names are
-    reduced to distinct keys first, so the join cannot multiply messages.
+    Errors are counted by merchant and cause before they meet the merchants.
     """
     t = Tables(spark, root)
-    seg = (t.merchants.where(F.col("category_code").isin(list(categories)))
-           .select(F.lower(F.trim("name")).alias("_key")).where(F.col("_key").isNotNull()).distinct())
-    d = jsonfn.shred("data", ["merchant_name"])
-    failed = (t.network_messages.where(is_failure())
-              .select("transaction_status", F.lower(F.trim(d["merchant_name"])).alias("_key")))
-    cause = F.lit(None).cast("string")
-    for code, label in causes.items():
-        cause = F.when(F.col("transaction_status") == code, F.lit(label)).otherwise(cause)
-    cause = F.lower(F.coalesce(cause, F.concat(F.lit("status "), F.col("transaction_status").cast("string"))))
-    return (failed.join(seg, "_key", "left_semi").groupBy(cause.alias("cause"))
-            .agg(F.count(F.lit(1)).alias("failures")))
+    segment = t.merchants.where(F.col("category_code").isin(list(categories))).select(F.col("id").alias("merchant_id"))
+    counts = t.payment_errors.groupBy("merchant_id", F.lower("cause").alias("cause")).agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    return (counts.join(segment, "merchant_id", "left_semi").groupBy("cause")
+            .agg(F.sum("n").alias("failures"), F.sum("amount").cast("decimal(38,2)").alias("amount")))
 
 
 FAILURE_CAUSES_SQL = """
-SELECT lower(CASE transaction_status WHEN 5 THEN 'Do Not Honour' WHEN 7 THEN 'Pick Up Card'
-                 WHEN 12 THEN 'Invalid Transaction' ELSE 'status ' || transaction_status END) AS cause,
-  count(*) AS failures
-FROM network_messages
-WHERE transaction_type = 2
-  AND lower(trim(json_extract_string(CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT' THEN data END, '$.merchant_name')))
-      IN (SELECT lower(trim(name)) FROM merchants WHERE category_code IN (5541, 5542, 5552, 5983) AND name IS NOT NULL)
-GROUP BY 1
+SELECT lower(cause) AS cause, count(*) AS failures, CAST(sum(amount) AS DECIMAL(38,2)) AS amount FROM payment_errors
+WHERE merchant_id IN (SELECT id FROM merchants WHERE category_code IN (5541, 5542, 5552, 5983)) GROUP BY 1
 """

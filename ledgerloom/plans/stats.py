@@ -12,6 +12,8 @@ read by several passes are checkpointed once to the shared folder.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -288,19 +290,35 @@ def train_test_split(spark: SparkSession, root: str, fraction: float = 1 / 3, se
     return c.select("id", split_column(F.col("id"), fraction, seed).alias("split"))
 
 
+@dataclass(frozen=True)
+class Scale:
+    """Mean and population deviation of a column; turns values into z-scores and back."""
+
+    mean: float | None
+    deviation: float | None
+
+    def apply(self, value: Column, constant: float | None = None) -> Column:
+        """z-score of a value; ``constant`` if the column didn't vary when the scale was fitted."""
+        if not self.deviation:
+            return F.lit(constant).cast("double")
+        return (value.cast("double") - F.lit(self.mean)) / F.lit(self.deviation)
+
+    def undo(self, z: Column | float) -> Column | float:
+        """The value behind a z-score."""
+        return z * (self.deviation or 0.0) + self.mean
+
+
+def fit_scales(df: DataFrame, columns: Sequence[str], train: Column | None = None) -> dict[str, Scale]:
+    """Scales of numeric columns in one scan, fitted on the rows where ``train`` holds."""
+    values = {c: F.col(c).cast("double") if train is None else F.when(train, F.col(c).cast("double")) for c in columns}
+    fitted = df.agg(*(f(x).alias(f"{f.__name__} {c}") for c, x in values.items() for f in (F.avg, F.stddev_pop))).first()
+    return {c: Scale(fitted[f"avg {c}"], fitted[f"stddev_pop {c}"]) for c in columns}
+
+
 def standardize(df: DataFrame, train: Column, columns: dict[str, str]) -> DataFrame:
     """Z-scores with mean and population deviation fitted on training rows only."""
-    stats = []
-    for src in columns:
-        x = F.when(train, F.col(src).cast("double"))
-        stats += [F.avg(x).alias(f"_m_{src}"), F.stddev_pop(x).alias(f"_s_{src}")]
-    fitted = df.agg(*stats).first()
-    out = df
-    for src, name in columns.items():
-        m, s = fitted[f"_m_{src}"], fitted[f"_s_{src}"]
-        z = (F.col(src).cast("double") - F.lit(m)) / F.lit(s) if s else F.lit(None).cast("double")
-        out = out.withColumn(name, z)
-    return out
+    scales = fit_scales(df, list(columns), train)
+    return df.withColumns({name: scales[src].apply(F.col(src)) for src, name in columns.items()})
 
 
 def standardize_features(spark: SparkSession, root: str, cutoff: str = "2023-01-01") -> DataFrame:

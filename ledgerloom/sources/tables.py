@@ -9,6 +9,8 @@ CARD_SPEND_TABLES = (
     "card_expenses", "expenses", "network_messages", "payins", "addresses",
     "change_events",
 )
+# Logs and exports of the systems around the platform.
+LOG_TABLES = ("payment_errors", "load_log", "partner_calls", "crm_records")
 
 
 def table_path(root: str, name: str) -> str:

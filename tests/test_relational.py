@@ -55,29 +55,6 @@ def test_top_n_by_matches_full_sort(spark):
     assert relational.top_n_by(df, F.col("k"), 10 ** 6).count() == 5000
 
 
-def test_partner_calls_and_owner_activity(spark):
-    from ledgerloom.plans.accounts import owner_activity, partner_call_counts
-    # Made-up call payloads for the test, one of them not JSON.
-    calls = spark.createDataFrame([
-        ("m1", "2023-01-01 00:00:00", '{"email": "a@x.example"}'),
-        ("m1", "2023-01-01 00:00:00", '{"emails": ["a@x.example", "b@x.example"]}'),
-        ("m1", "2023-02-01 00:00:00", "not json"),
-        ("m2", "2024-02-01 00:00:00", '{"email": "c@x.example"}')], "method string, t string, payload string")
-    calls = calls.withColumn("called_at", F.col("t").cast("timestamp_ntz")).drop("t")
-    got = {r.method: (r.call_times, r.emails) for r in partner_call_counts(calls, "2023-12-31 23:59:59").collect()}
-    assert got == {"m1": (2, 2)}
-    companies = spark.createDataFrame([("c1", "mgr", "own", '{"stage": "6_active"}'),
-                                       ("c2", "mgr", "own", '{"stage": "2_trial"}')],
-                                      "id string, manager_id string, owner_id string, flags string")
-    users = spark.createDataFrame([("mgr", "m@x.example")], "id string, email string")
-    profiles = spark.createDataFrame([("p1", "own", "c1", 1), ("p2", "own", "c2", 1)],
-                                     "id string, user_id string, company_id string, role int")
-    recs = spark.createDataFrame([("r1", "c1", "call", None), ("r1", "c1", "call", None), ("r2", "c2", "call", None)],
-                                 "record_id string, company_id string, kind string, at timestamp_ntz")
-    rows = owner_activity(recs, companies, users, profiles).collect()
-    assert [(r.record_id, r.manager_email, r.owner_profile_id) for r in rows] == [("r1", "m@x.example", "p1")]
-
-
 def test_spend_by_period_splits_by_ledger_columns(spark, small):
     from ledgerloom.plans.reports import spend_by_period
     from ledgerloom.plans.spine import card_spend

@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from ledgerloom.streaming import changes
+from ledgerloom.streaming import changes, history
 
 SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, msg_key string, value string, broker_ts timestamp_ntz"
 
@@ -62,6 +62,23 @@ def test_apply_changes_survives_replays_late_events_and_restarts(spark, workdir)
     assert ("expenses", "e1") not in deleted and ("cards", "a") in deleted
 
 
+def test_history_is_the_same_however_events_arrive(spark, workdir):
+    # Made-up changes of one card, a late one among them, a replay, a delete and a value that is not JSON.
+    def event(op, lsn, status=None):
+        return _event("cards", op, "a", lsn, status).replace('"ts_ms": 1', f'"ts_ms": {lsn * 1000 + 5}')
+
+    events = [event("c", 10, "1"), event("u", 30, "3"), event("d", 40), None, "oops", event("u", 20, "2"), event("u", 30, "3"), event("c", 50, "4")]
+    expected = [(10, 1, "10.005", "20.005"), (20, 2, "20.005", "30.005"), (30, 3, "30.005", "40.005"), (50, 4, "50.005", None)]
+    for cut in (0, 2, 6):
+        base = f"{workdir}/{cut}"
+        for start, part in ((0, events[:cut]), (cut, events[cut:])):
+            _land(spark, f"{base}/landing", _rows(part, start), "p")
+            history.run_history(spark, f"{base}/landing", f"{base}/log", f"{base}/rejects", f"{base}/checkpoint")
+        found = history.versions(spark.read.parquet(f"{base}/log")).orderBy("lsn").collect()
+        assert [(r.lsn, r.status, f"{r.valid_from:%S.%f}"[:6], r.valid_to and f"{r.valid_to:%S.%f}"[:6]) for r in found] == expected
+        assert spark.read.parquet(f"{base}/rejects").count() == 1
+
+
 def test_decode_separates_rejects(spark, workdir):
     landing = f"{workdir}/landing"
     events = [_event("cards", "c", "a", 1, status="1"), _event("cards", "d", "a", 2), "[1, 2]", "oops", None,
