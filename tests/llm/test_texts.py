@@ -274,11 +274,11 @@ def test_names_around_the_article_are_no_noise():
         for start in ("<html class='no-comments'><body class='single no-sidebar'>", "<body class='has-header'>", "<body class='share'>",
                       "<body><div class='layout right-sidebar'>", "<body><form action='/'>", "<body><form><div class='menu-left'>",
                       *["<body><div>Site</div><div class='page comments-open'>"] * ("<article" in article)):
-            assert main_text.main_text(start + article + aside, set()) == whole, start
+            assert main_text.main_text(start + article + aside, {}) == whole, start
     # Comments may be longer than the article, and declared as articles of their own.
     for comment in ("<p>Long words</p>" * 20, "<article>Long words</article>" * 20):
         for article in (f"<article>{story}</article>", f"<div class='story'>{story}</div>"):
-            assert "Long" not in main_text.main_text(f"<body>{article}<div class='comments'>{comment}</div>", set())
+            assert "Long" not in main_text.main_text(f"<body>{article}<div class='comments'>{comment}</div>", {})
 
 
 def test_articles_keep_recurring_headings_and_paragraphs(spark):
@@ -292,3 +292,26 @@ def test_articles_keep_recurring_headings_and_paragraphs(spark):
     got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == ({i: f"Dish {i} Ingredients Salt Thing {i} Method Cook {i} Serve hot" for i in range(8)}
                    | {i: f"Head {i} One text" for i in (20, 21, 30, 31)})
+
+
+def test_undeclared_articles_that_recur_stay(spark):
+    top = "<div class='top'><p>Same words on all pages</p></div>"
+
+    def page(i, story, body="<body>"):
+        return f"<html>{body}{top}<div class='story' id='s{i}'>{story}</div><div class='comments'>Reader {i}</div></body></html>"
+
+    def recipe(i):
+        return f"<h1>Dish {i}</h1><p>Cook {i} slowly</p><h2>Method</h2><blockquote>Serve hot</blockquote>"
+
+    long = "<h1>Head</h1><p>The same article on both pages of the site, told at length.</p>"
+    rows = [(i, f"http://two.example/{i}", page(i, long)) for i in (1, 2)]
+    rows += [(i, f"http://food.example/{i}", page(i, recipe(i))) for i in range(10, 18)]
+    rows += [(i, f"http://blog.example/{i}", page(i, recipe(i), f"<body class='single postid-{i}'>")) for i in range(20, 28)]
+    rows += [(i, f"http://head.example/{i}", f"<!-- {i} --><body>{top}<div class='title'><h1>Head</h1></div><div class='text'><p>A text that both pages have, longer than what surrounds it</p></div>") for i in (30, 31)]
+    rows += [(i, f"http://only.example/{i}", f"<body>{top}<div class='ad'>{i}</div>") for i in (40, 41, 42)]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = "Head The same article on both pages of the site, told at length."
+    assert got == (dict.fromkeys((1, 2), whole) | {i: f"Dish {i} Cook {i} slowly Method Serve hot" for i in (*range(10, 18), *range(20, 28))}
+                   | dict.fromkeys((30, 31), "Head A text that both pages have, longer than what surrounds it") | dict.fromkeys((40, 41, 42), "Same words on all pages"))
+    none = spark.createDataFrame(rows, "page_id long, url string, html string").limit(0)
+    assert main_text.extract(none).collect() == []
