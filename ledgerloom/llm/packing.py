@@ -3,7 +3,8 @@
 How many sequences are needed depends only on how many pieces there are of
 each length, and there are no more lengths than a sequence has tokens. So the
 search for good fillings works on that short table, and one filling serves
-as many sequences as the pieces allow. Spark then ranks the pieces of each
+as many sequences as the pieces allow. It starts from the best-fit solution,
+which only a better one replaces. Spark then ranks the pieces of each
 length and places them.
 """
 
@@ -22,17 +23,67 @@ from ledgerloom.llm.tokens import default_tokenizer, encode
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-# Fillings tried after the first solution, if that isn't proven best.
-EFFORT = 3000
-# Steps in the search for one sequence's fillings.
-STEPS = 3000
+# Fillings tried after the first descent, if no solution is proven best; None for all.
+EFFORT: int | None = 3000
+# Steps in the search for one sequence's fillings; None for all.
+STEPS: int | None = 3000
 
 Filling = tuple[int, ...]
 
 
-def fillings(gap: int, counts: dict[int, int]) -> Iterator[Filling]:
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
+    """Fillings and how many sequences have each, if every piece, longest first, goes where it leaves the least room.
+
+    Pieces of one length fill sequences alike, so whole groups of them are placed at once.
+    """
+    groups: dict[int, list[tuple[Filling, int]]] = {}  # by the room left
+
+    def place(filling: Filling, room: int, times: int, n: int, left: int) -> int:
+        """Fill ``times`` sequences with as many pieces of length ``n`` as fit; returns the pieces left."""
+        each = room // n
+        full, rest = divmod(min(left, times * each), each)
+        for k, number in ((each, full), (rest, int(rest > 0)), (0, times - full - int(rest > 0))):
+            if number:
+                groups.setdefault(room - k * n, []).append((filling + (n,) * k, number))
+        return left - full * each - rest
+
+    for n, left in sorted(counts.items(), reverse=True):
+        for room in sorted(r for r in groups if r >= n):
+            if not left:
+                break
+            for filling, times in groups.pop(room):
+                if left:
+                    left = place(filling, room, times, n, left)
+                else:
+                    groups.setdefault(room, []).append((filling, times))
+        if left:
+            place((), capacity, -(-left // (capacity // n)), n, left)
+    return [found for group in groups.values() for found in group]
+
+
+def least_sequences(counts: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no packing can do with less than.
+
+    For each limit: pieces over half a sequence need one each; those that
+    leave room for pieces from the limit on can take them in, and what doesn't fit needs more.
+    """
+    number = np.zeros(capacity + 1, np.int64)
+    for n, c in counts.items():
+        number[n] = c
+    pieces, tokens = (np.concatenate([[0], np.cumsum(x)]) for x in (number, number * np.arange(capacity + 1)))
+    half, limit = capacity // 2, np.arange(capacity // 2 + 1)
+    large = pieces[-1] - pieces[half + 1]
+    between = slice(half + 1, None)
+    room = capacity * (pieces[capacity - limit + 1] - pieces[between][0]) - (tokens[capacity - limit + 1] - tokens[between][0])
+    small = tokens[half + 1] - tokens[limit]
+    return int(large + np.maximum(0, -(-(small - room) // capacity)).max())
+
+
+def fillings(gap: int, counts: dict[int, int], most_steps: int | None = STEPS) -> Iterator[Filling]:
     """Undominated sets of pieces for a gap, full ones as soon as they are found, the others by waste.
 
+    With a limit on the steps, at least 32 of the others are kept, and the search may end early.
+
     A set is dominated if another piece still fits beside it, or if one piece
     fills the gap alone. A branch is cut when all that is left can't bring
     the waste down to that of the worst set worth keeping.
@@ -50,7 +101,7 @@ def fillings(gap: int, counts: dict[int, int]) -> Iterator[Filling]:
     partial: list[tuple[int, Filling]] = []
     allowed, steps = gap, 0
     stack: list[tuple[int, int, Filling]] = [(0, gap, ())]
-    while stack and steps < STEPS:
+    while stack and (most_steps is None or steps < most_steps):
         steps += 1
         i, left, chosen = stack.pop()
         while i < len(lengths) and lengths[i] > left:
@@ -60,7 +111,7 @@ def fillings(gap: int, counts: dict[int, int]) -> Iterator[Filling]:
         elif i == len(lengths):
             if left <= allowed and not any(n <= left and counts[n] > chosen.count(n) for n in lengths[::-1][:1] + lengths):
                 partial.append((left, chosen))
-                if len(partial) >= 64:
+                if most_steps is not None and len(partial) >= 64:
                     partial = sorted(partial, key=lambda p: (p[0], len(p[1])))[:32]
                     allowed = partial[-1][0]
         elif left - tail[i] <= allowed:
@@ -77,20 +128,21 @@ def fillings(gap: int, counts: dict[int, int]) -> Iterator[Filling]:
         yield tuple(best)
 
 
-def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, effort: int = EFFORT) -> list[tuple[Filling, int]]:
-    """Fillings and how many sequences have each, for pieces given as {length: number}.
+def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, effort: int | None = EFFORT,
+                  steps: int | None = STEPS) -> tuple[list[tuple[Filling, int]], int]:
+    """Fillings and how many sequences have each, for pieces given as {length: number}, and the least number possible.
 
-    Depth first, the longest piece left gets company. The first solution is
-    the incumbent; branches that can't beat it by their lower bound are cut.
-    The search ends with a proven best solution or after ``effort`` more steps.
+    The best-fit solution is the first incumbent. Then, depth first, the longest
+    piece left gets company; branches that can't beat the incumbent by
+    their lower bound are cut. The search ends with a proven best solution or
+    after ``effort`` more fillings.
     """
     counts = {n: c for n, c in counts.items() if c}
-    words = sum(n * c for n, c in counts.items())
-    bound = max(-(-words // capacity), sum(c for n, c in counts.items() if 2 * n > capacity))
-    best: list[tuple[Filling, int]] | None = None
-    fewest = float("inf")
+    bound = least_sequences(counts, capacity)
+    best = best_fit(counts, capacity)
+    fewest = sum(times for _, times in best)
     path: list[tuple[Filling, int]] = []
-    used, left, extra = 0, words, 0
+    used, left, extra, down = 0, sum(n * c for n, c in counts.items()), 0, True
 
     def options() -> Iterator[tuple[Filling, int]]:
         longest = max(n for n, c in counts.items() if c)
@@ -98,7 +150,7 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, effort: int
         available = dict(counts)
         counts[longest] += 1
         single = []
-        for rest in fillings(capacity - longest, available):
+        for rest in fillings(capacity - longest, available, steps):
             filling = (longest, *rest)
             times = min(counts[n] // filling.count(n) for n in set(filling))
             yield filling, times
@@ -106,11 +158,11 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, effort: int
                 single.append((filling, 1))
         yield from single
 
-    stack = [options()] if counts else []
+    stack = [options()] if fewest > bound else []
     while stack:
         step = next(stack[-1], None)
-        extra += best is not None
-        if step is None or extra > effort:
+        extra += not down
+        if step is None or effort is not None and extra > effort:
             stack.pop()
             if path:
                 filling, times = path.pop()
@@ -120,30 +172,31 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, effort: int
             continue
         filling, times = step
         if used + times + max(0, -(-(left - sum(filling) * times) // capacity)) >= fewest:
+            down = False
             continue
         path.append(step)
         used, left = used + times, left - sum(filling) * times
         for n in filling:
             counts[n] -= times
         if left == 0:
-            best, fewest = list(path), used
+            best, fewest, down = list(path), used, False
             if used == bound:
-                return best
+                break
             stack.append(iter(()))
         else:
             stack.append(options())
-    return best or []
+    return best, bound
 
 
-def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, capacity: int) -> DataFrame:
-    """``id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of every document's pieces.
+def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, capacity: int, with_ids: bool = False) -> DataFrame:
+    """``id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of every document's pieces, and ``ids`` if asked for.
 
     A document is its token ids and the end-of-document id. A longer one than
     ``capacity`` is cut so that only its first piece may be shorter.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, found = [], []
+            row, found, tokens = [], [], []
             for i, text in enumerate(batch.column(1)):
                 ids = np.append(encode(text.as_py(), tokenizer, added=True), END_OF_DOCUMENT).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
@@ -151,27 +204,38 @@ def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, capacity
                     start = max(0, end - capacity) if piece else 0
                     row.append(i)
                     found.append((piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
-            columns = list(zip(*found)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64())))],
-                ["id", "piece", "start", "length", "ids_crc32"])
+                    tokens.append(ids[start:end])
+            columns = [pa.array(c, k) for c, k in zip(list(zip(*found)) or [[]] * 4, (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+            if with_ids:
+                ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, "<u4"), *tokens]).astype(np.int32))))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), *columns], names)
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {id_type}, piece int, start long, length long, ids_crc32 long")
+    names = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+    return docs.select(id_col, text_col).mapInArrow(run, schema + ", ids array<int>" * with_ids)
 
 
-def pack(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY,
+         effort: int | None = EFFORT, steps: int | None = STEPS, with_ids: bool = False) -> DataFrame:
     """Place every piece of every document: ``sequence_id`` and ``offset`` beside the columns of ``pieces``.
 
+    ``copy`` numbers the pieces that are alike in id, place and tokens, from 0.
+    ``least_sequences`` is a number of sequences that no packing can do with
+    less than. ``effort`` and ``steps`` limit the search for a better packing than
+    best-fit; with None for both it ends only with the best.
+
+
     A NULL or empty text is just the end-of-document id. Rows that repeat an
     id are packed each on their own. An empty table gives no rows.
     """
-    cut = saved(pieces(docs, id_col, text_col, tokenizer or default_tokenizer(), capacity), "pieces")
+    cut = saved(pieces(docs, id_col, text_col, tokenizer or default_tokenizer(), capacity, with_ids), "pieces")
     counts = {r.length: r["count"] for r in cut.groupBy("length").count().collect()}  # capacity rows at most
     slots: dict[int, list[tuple[int, int, int]]] = {}
     ranks: dict[int, int] = dict.fromkeys(counts, 0)
     sequence = 0
-    for filling, times in complete_bins(counts, capacity):
+    fillings_found, bound = complete_bins(counts, capacity, effort, steps)
+    for filling, times in fillings_found:
         offset = 0
         for length in filling:
             slots.setdefault(length, []).append((ranks[length], sequence, offset))
@@ -186,7 +250,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id",
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     before = sharded.groupBy("length", "shard").count().select("length", "shard", F.coalesce(earlier, F.lit(0)).alias("before"))
     own = F.row_number().over(Window.partitionBy("length", "shard").orderBy("id", "piece", "ids_crc32")) - 1
-    ranked = sharded.withColumn("own", own).join(before, ["length", "shard"]).select(*cut.columns, (F.col("own") + F.col("before")).alias("rank"))
+    copy = F.row_number().over(Window.partitionBy("length", "shard", "id", "piece", "ids_crc32").orderBy("start")) - 1
+    ranked = sharded.withColumns({"own": own, "copy": copy}).join(before, ["length", "shard"]).select(*cut.columns, "copy", (F.col("own") + F.col("before")).alias("rank"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,8 +264,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id",
                 at[:, here] = base[slot] + rank[here] - first[slot], offset[slot]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(at[0]), pa.array(at[1])], [*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cut.schema)
-    return ranked.mapInArrow(place, f"{fields}, sequence_id long, offset long")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ranked.schema if f.name != "rank")
+    return ranked.mapInArrow(place, f"{fields}, sequence_id long, offset long").withColumn("least_sequences", F.lit(bound).cast("long"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

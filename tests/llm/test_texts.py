@@ -1,5 +1,6 @@
 """Text operators against brute force, round trips and held-out rows; all texts are made up."""
 
+import bisect
 import hashlib
 import random
 import re
@@ -92,15 +93,38 @@ def test_bin_completion_is_optimal_on_small_cases():
     for _ in range(150):
         capacity = rng.randint(8, 30)
         items = sorted((rng.randint(1, capacity) for _ in range(rng.randint(1, 10))), reverse=True)
-        found = packing.complete_bins(Counter(items), capacity)
+        found, least = packing.complete_bins(Counter(items), capacity, effort=None, steps=None)
+        assert least <= sum(times for _, times in found)
         assert Counter(n for f, times in found for _ in range(times) for n in f) == Counter(items)
         assert all(sum(f) <= capacity for f, _ in found)
         assert sum(times for _, times in found) == _fewest(items, capacity)
 
 
+def test_bin_completion_never_needs_more_than_best_fit():
+    def one_by_one(items):
+        rooms = []
+        for n in sorted(items, reverse=True):
+            at = bisect.bisect_left(rooms, n)
+            bisect.insort(rooms, (rooms.pop(at) if at < len(rooms) else packing.CAPACITY) - n)
+        return len(rooms)
+
+    rng = random.Random(5)
+    cases = [[max(1, int(rng.gauss(690, 60))) for _ in range(5000)]]
+    for _ in range(19):
+        low = rng.randint(1, 1500)
+        high = rng.randint(low, packing.CAPACITY)
+        cases.append([rng.randint(low, high) for _ in range(rng.choice([20, 400, 3000]))])
+    for items in cases:
+        found, least = packing.complete_bins(Counter(items))
+        assert Counter({n: sum(f.count(n) * times for f, times in found) for n in set(items)}) == Counter(items)
+        assert -(-sum(items) // packing.CAPACITY) <= least <= sum(times for _, times in found) <= one_by_one(items)
+
+
 def test_packed_pieces_rebuild_every_document(spark):
     docs = spark.createDataFrame(ROWS, DOCS)
-    rows = packing.pack(docs, capacity=64).collect()
+    rows = packing.pack(docs, capacity=64, with_ids=True).collect()
+    assert all(zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
+    assert len({(r.id, r.piece, r.copy) for r in rows}) == len(rows) and {r.copy for r in rows if r.id == 6} == {0, 1}
     whole = Tokenizer.from_file(default_tokenizer())
     sequences, pieces = {}, {}
     for r in rows:
