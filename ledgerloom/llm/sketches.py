@@ -21,13 +21,29 @@ from ledgerloom.llm.shared import saved
 
 # Cells in each of the three rows of a written fingerprint.
 CELLS = 4
+# Pieces with more characters are cut: after one word in PICKED, and after MOST_WORDS at the latest.
+LONG, PICKED, MOST_WORDS = 100, 12, 6
 # Steps of taking single digests out of a table, one row of cells after another.
 STEPS = 9
 
 
+def shorter(piece: Column) -> Column:
+    """Parts of a piece that ends nowhere for long: cut after words that their hash picks, or else after some words.
+
+    So a text without sentences has several pieces too, and an edit changes few of them.
+    """
+    def ended(word: Column, i: Column) -> Column:
+        last = (F.pmod(F.xxhash64(F.trim(word)), F.lit(PICKED)) == 0) | (i % MOST_WORDS == MOST_WORDS - 1)
+        return F.concat(word, F.when(last, "\n").otherwise(""))
+
+    words = F.regexp_extract_all(piece, F.lit(r"\S{1,16}\s*|\s+"), F.lit(0))
+    return F.regexp_extract_all(F.array_join(F.transform(words, ended), ""), F.lit(r"[^\n]+"), F.lit(0))
+
+
 def digests(text: Column) -> Column:
-    """Distinct digests of a text's pieces: lines, cut at the ends of sentences."""
+    """Distinct digests of a text's pieces: lines, cut at the ends of sentences, and parts of long ones."""
     pieces = F.regexp_extract_all(text, F.lit(r"[^\n.!?]+[.!?]*"), F.lit(0))
+    pieces = F.flatten(F.transform(pieces, lambda p: F.when(F.length(p) <= LONG, F.array(p)).otherwise(shorter(p))))
     return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(F.trim(p))))
 
 

@@ -49,6 +49,14 @@ def test_likeness_is_the_share_of_common_pieces(spark):
             assert abs(got[i] - len(a & b) / len(a | b)) < 1e-9
 
 
+def test_texts_without_sentences_are_like_their_edited_versions(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(10 ** rng.randint(1, 9))}" for _ in range(n)) for n in (60, 500, 6000)] + ["a" * 200, "same " * 50, "x" * 5000 + " y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in sketches.compared(docs).collect():
+        assert 0.1 < r.near_edited < 1, r.id
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(1, 60), rng.choice(["big"] * 6 + ["b", "c", None]), "x") for i in range(600)] + [(600, None, "b", "x"), (601, "", "only", "x")]
