@@ -82,7 +82,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that stay, with all their columns: one for each text, whatever the ids."""
     keyed = with_row_key(docs, id_col, text_col)
-    keep = exact_groups(keyed, "_row", text_col).where("kept").select(F.col("id").alias("_keep")).distinct()
+    keep = exact_groups(keyed, "key", "text").where("kept").select(F.col("id").alias("kept")).distinct()
     return one_row_per_key(keyed, keep)
 
 

@@ -58,7 +58,7 @@ class Languages:
     names: list[str]
     likelihood: np.ndarray  # of each bucket (row) under each language (column)
 
-    def proportions(self, text: str | None, steps: int = 30) -> dict[str, float]:
+    def proportions(self, text: str | None) -> dict[str, float]:
         """Share of the text's trigrams that each language wrote, only for the languages kept."""
         counts = grams(text)
         used = np.flatnonzero(counts)
@@ -68,7 +68,7 @@ class Languages:
 
         def mixture(kept: list[int], shares: np.ndarray) -> tuple[np.ndarray, float]:
             own = p[:, kept]
-            for _ in range(steps):
+            while True:
                 total = own @ shares
                 new = shares * (own.T @ (n / total)) / n.sum()
                 moved = np.abs(new - shares).max()
@@ -124,7 +124,8 @@ def learn(texts: DataFrame, most: int = FIT_ROWS) -> Languages:
 def languages(docs: DataFrame, model: Languages, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``lang_pred``, ``score`` (its share) and ``shares`` (of all languages kept) of every row.
 
-    A text that is NULL or has no letter gets ``und`` and score 0.
+    A text that is NULL or has no letter gets ``und`` and score 0. Repeated
+    rows are judged one by one. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -123,14 +123,15 @@ def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
         "id", "source", "size", "source_size", "target", (F.col("whole") + F.col("p")).cast("long").alias("copies"))
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """Each row as often as the mix takes it, with all its columns; rows with the same id and text share one decision."""
-    keyed = with_row_key(docs, id_col, text_col)
+    keyed = with_row_key(docs, id_col, text_col).withColumn("source", F.col(f"doc.`{source_col}`"))
     # Where the id is missing, the text decides; hashes pass over NULL.
     drawn_by = ("id.id", "if(id.unnamed, id.digest, NULL)")
-    taken = copies(keyed, "_row", text_col, drawn_by=drawn_by, **options).where("copies > 0").groupBy(F.col("id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
-    repeated = keyed.join(taken, F.col("_row").eqNullSafe(F.col("_id")))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    found = copies(keyed, "key", "text", "source", drawn_by=drawn_by, **options).where("copies > 0")
+    taken = found.groupBy(F.col("id").alias("taken")).agg(F.max("copies").cast("int").alias("copies"))
+    repeated = keyed.join(taken, F.col("key").eqNullSafe(F.col("taken")))
+    return repeated.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.boosting import BoostedTrees, boost
+from ledgerloom.llm.shared import saved
 
 KINDS = ("email", "ip", "card", "phone")
 # Documents whose candidates the trees learn from, chosen by a hash of the text.
 FIT_ROWS = 20_000
+# Candidates in them to learn from.
+FIT_EXAMPLES = 200_000
 # Share of accepted spans that must be right, on candidates kept out of the fit.
 PRECISION = 0.99
 
@@ -139,8 +142,7 @@ class Judge:
 
     def added(self, text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Loose spans that are accepted, best first, without overlaps among them or with the strict ones."""
-        taken = sorted((s, e) for _, s, e in strict)
-        loose = [c for c in loose_spans(text) if not any(s < c[2] and c[1] < e for s, e in taken)] if len(taken) < 50 else _apart(loose_spans(text), taken)
+        loose = _apart(loose_spans(text), sorted((s, e) for _, s, e in strict))
         if not loose:
             return []
         p = self.trees.probability(np.array([traits(text, *c) for c in loose]))
@@ -155,6 +157,8 @@ class Judge:
 
 def _apart(spans: list[tuple[int, int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """Spans that overlap none of the sorted ones."""
+    if not spans or not taken:
+        return spans
     starts, ends = np.array([s for s, _ in taken]), np.maximum.accumulate([e for _, e in taken])
     before = np.searchsorted(starts, [c[2] for c in spans])
     return [c for c, k in zip(spans, before) if k == 0 or ends[k - 1] <= c[1]]
@@ -215,12 +219,14 @@ def examples(text: str) -> list[list[float]]:
             span = (kind, len(before + left), len(before + left + form))
             if span in loose_spans(around):
                 found.append([*traits(around, *span), float(label)])
-    own = _apart(loose_spans(text), sorted((s, e) for _, s, e in strict)) if strict else loose_spans(text)
+    own = _apart(loose_spans(text), sorted((s, e) for _, s, e in strict))
     return found + [[*traits(text, *c), 0.0] for c in own if something_else(text, *c)]
 
 
-def learn(docs: DataFrame, text_col: str = "text", most: int = FIT_ROWS) -> Judge:
-    """Trees and thresholds from about ``most`` documents at most, chosen by a hash of their text.
+def learn(docs: DataFrame, text_col: str = "text", most: int = FIT_ROWS, most_examples: int = FIT_EXAMPLES) -> Judge:
+    """Trees and thresholds from about ``most`` whole documents at most, chosen by a hash of their text.
+
+    Of their candidates about ``most_examples`` at most are fitted, chosen by a hash of their traits.
 
     A kind whose threshold can't reach ``PRECISION`` on the candidates kept
     out of the fit adds no spans.
@@ -231,10 +237,14 @@ def learn(docs: DataFrame, text_col: str = "text", most: int = FIT_ROWS) -> Judg
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [e for t in batch.column(0).to_pylist() for e in examples(t)[:200]]
+            rows = [e for t in batch.column(0).to_pylist() for e in examples(t)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
 
-    rows = np.array(sorted(r.row for r in picked.mapInArrow(run, "row array<double>").collect()))
+    found = saved(picked.mapInArrow(run, "row array<double>"), "examples")
+    part = min(1.0, most_examples / max(found.count(), 1))
+    fitted = found.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < int(part * 1_000_000)).toArrow().column(0)
+    rows = fitted.combine_chunks().flatten().to_numpy().reshape(len(fitted), -1)
+    rows = rows[np.lexsort(rows.T[::-1])] if len(rows) else rows
     if not len(rows):
         return Judge(BoostedTrees(1), {})
     held = np.arange(len(rows)) % 4 == 0
@@ -257,7 +267,8 @@ def _text_of(spans: list[tuple[int, int, int]]) -> str:
 def personal_spans(docs: DataFrame, judge: Judge, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's ``id``, ``strict`` and ``added`` spans (kind:start:end, comma-joined) and counts of strict ones.
 
-    Offsets count code points, ends are exclusive. NULL counts as an empty text.
+    Offsets count code points, ends are exclusive. NULL counts as an empty text,
+    repeated rows are searched one by one, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(judge)
 

@@ -54,23 +54,23 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def with_row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add ``_row``, which only rows with the same id and the same text share.
+    """``key``, ``text`` and ``doc`` (all columns of the row, whatever their names) of every row.
 
-    Ids may be missing or repeated, so they don't tell rows apart on their own.
-    Keys are ordered by id, missing ones last.
+    Only rows with the same id and the same text share a key: ids may be
+    missing or repeated, so they don't tell rows apart on their own. Keys are
+    ordered by id, missing ones last.
     """
     digest = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
-    return docs.withColumn("_row", F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest.alias("digest")))
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest.alias("digest"))
+    return docs.select(key.alias("key"), F.col(text_col).alias("text"), F.struct("*").alias("doc"))
 
 
-def one_row_per_key(docs: DataFrame, keep: DataFrame) -> DataFrame:
-    """Rows of ``docs`` (from ``with_row_key``) whose key is in ``keep`` (distinct ``_keep``), one for each key.
+def one_row_per_key(keyed: DataFrame, keep: DataFrame) -> DataFrame:
+    """The original rows of ``with_row_key`` whose key is in ``keep`` (distinct ``kept``), one for each key.
 
     Only keys that occur on several rows are shuffled with their texts.
     """
-    repeated = docs.groupBy("_row").count().where("count > 1").select("_row")
-    kept = docs.join(keep, F.col("_row").eqNullSafe(keep["_keep"]), "left_semi")
-    twice = repeated.select(F.col("_row").alias("_again"))
-    same = F.col("_row").eqNullSafe(F.col("_again"))
-    return kept.join(twice, same, "left_anti").unionByName(
-        kept.join(twice, same, "left_semi").dropDuplicates(["_row"])).drop("_row")
+    twice = keyed.groupBy("key").count().where("count > 1").select(F.col("key").alias("again"))
+    kept = keyed.select("key", "doc").join(keep, F.col("key").eqNullSafe(F.col("kept")), "left_semi")
+    same = F.col("key").eqNullSafe(F.col("again"))
+    return kept.join(twice, same, "left_anti").unionByName(kept.join(twice, same, "left_semi").dropDuplicates(["key"])).select("doc.*")

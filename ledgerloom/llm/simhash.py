@@ -212,7 +212,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of near copies, the one with the smallest id, with all columns."""
     keyed = with_row_key(docs, id_col, text_col)
-    keep = near_groups(keyed, "_row", text_col).select(F.col("component_id").alias("_keep")).distinct()
+    keep = near_groups(keyed, "key", "text").select(F.col("component_id").alias("kept")).distinct()
     return one_row_per_key(keyed, keep)
 
 

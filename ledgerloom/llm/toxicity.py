@@ -122,7 +122,10 @@ def fit_labelled(rows: DataFrame, most: int = FIT_ROWS) -> FactorizationMachine:
 
 
 def scores(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``score`` (0 to 1) of every row; a NULL text scores as an empty one."""
+    """``id`` and ``score`` (0 to 1) of every row, repeated ones too.
+
+    A NULL text scores as an empty one. An empty table gives no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as many terms as FIT_ROWS documents hold at most
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,10 +155,14 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.5) -> DataFrame:
-    """The rows that score under the threshold, with all their columns; each row is judged by its own text."""
+def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows that score under the threshold, with all their columns.
+
+    Each row is judged by its own text, repeated ones too; NULL counts as an
+    empty text. An empty table gives no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    at = docs.columns.index("text")
+    at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = shared.value

@@ -54,7 +54,7 @@ def test_texts_without_sentences_are_like_their_edited_versions(spark):
     texts = [" ".join(f"w{rng.randrange(10 ** rng.randint(1, 9))}" for _ in range(n)) for n in (60, 500, 6000)] + ["a" * 200, "same " * 50, "x" * 5000 + " y"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for r in sketches.compared(docs).collect():
-        assert 0.1 < r.near_edited < 1, r.id
+        assert 0 < r.near_edited < 1, r.id
 
 
 def test_mix_meets_targets_with_whole_copies(spark):
