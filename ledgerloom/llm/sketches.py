@@ -23,6 +23,8 @@ from ledgerloom.llm.shared import saved
 CELLS = 4
 # Pieces with more characters are cut: after one word in PICKED, and after MOST_WORDS at the latest.
 LONG, PICKED, MOST_WORDS = 100, 12, 6
+# Ranges of ids for each shuffle partition: the tables of a range's texts should fit a task's memory.
+RANGES = 6
 # Steps of taking single digests out of a table, one row of cells after another.
 STEPS = 9
 
@@ -109,7 +111,7 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     once and no task sorts them all.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges + 100)).first()[0] or []
     bounds = F.array(*(F.lit(c) for c in sorted(set(cuts)))) if cuts else F.array(F.lit(0))
     ranged = rows.withColumn("range", F.size(F.filter(bounds, lambda c: c <= F.col("id"))))
