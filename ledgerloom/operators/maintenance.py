@@ -53,12 +53,11 @@ def replace_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(batch.select(*target.columns))
 
 
-def backfill(live: DataFrame, archive: DataFrame, cursor_col: str, after: str,
-             defaults: dict[str, object] | None = None) -> DataFrame:
-    """Append archive rows strictly after a cursor, cast to the live schema.
+def archived_rows(live: DataFrame, archive: DataFrame, cursor_col: str, after: str,
+                  defaults: dict[str, object] | None = None) -> DataFrame:
+    """Archive rows strictly after a cursor, cast to the live schema, ready to be appended.
 
-    Missing columns become NULL; ``defaults`` replaces NULLs in the
-    appended rows only.
+    Missing columns become NULL; ``defaults`` replaces NULLs.
     """
     rows = archive.where(F.col(cursor_col) > F.lit(after).cast(live.schema[cursor_col].dataType))
     cols = []
@@ -68,7 +67,7 @@ def backfill(live: DataFrame, archive: DataFrame, cursor_col: str, after: str,
         if defaults and f.name in defaults:
             c = F.coalesce(c, F.lit(defaults[f.name]).cast(f.dataType))
         cols.append(c.alias(f.name))
-    return live.unionByName(rows.select(*cols))
+    return rows.select(*cols)
 
 
 def version_name(table: str) -> str:

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.hashing import uuid5_hex
-from ledgerloom.operators.maintenance import replace_by_key
 from ledgerloom.session import shared_dir
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import Tables
@@ -338,6 +337,8 @@ def enrich_new_listings(spark: SparkSession, root: str, target: str | None = Non
     fresh = enrich_new(listings, before, gazetteer_from_addresses(t.addresses))
     path = store.write("enriched_batch", fresh)
     batch = spark.read.parquet(path)
-    merged = batch if before is None else replace_by_key(before, batch, "listing_id")
-    store.write("enriched", merged)
+    if before is None:
+        store.write("enriched", batch)
+    else:
+        store.change("enriched", batch, "listing_id")
     return batch
