@@ -139,19 +139,22 @@ def alter_columns(df: DataFrame, add: dict[str, str] | None = None, drop: Sequen
     return out
 
 
+# Tasks that rows with a NULL key are spread over.
+NULL_KEY_TASKS = 1024
+
+
 def left_join_nonnull(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left outer join that routes rows with a NULL key around the shuffle.
+    """Left outer join that spreads rows with a NULL key over many tasks.
 
-    A NULL key never matches, but a shuffled join would still send every
-    NULL-key row to the same task; those rows are appended with NULL right
-    columns instead.
+    A NULL key never matches, but a shuffled join would send every row with one
+    to the same task. A second key, 0 for all rows that can match, deals them
+    out by a hash of the row; the left side is read once.
     """
-    right_cols = [c for c in right.columns]
-    matched = left.where(F.col(left_key).isNotNull()).join(
-        right, F.col(left_key) == right[right_key], "left")
-    unmatched = left.where(F.col(left_key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols])
-    return matched.select(*left.columns, *right_cols).unionByName(unmatched)
+    hashed = [c for c, t in zip(left.columns, left.schema) if not isinstance(t.dataType, (T.MapType, T.VariantType))]
+    spread = F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(*hashed), F.lit(NULL_KEY_TASKS)) + 1).otherwise(0).cast("int")
+    dealt = right.withColumn("_zero", F.lit(0))
+    rows = left.withColumn("_spread", spread).join(dealt, (F.col(left_key) == dealt[right_key]) & (F.col("_spread") == F.col("_zero")), "left")
+    return rows.drop("_spread", "_zero")
 
 
 def top_n_by(df: DataFrame, key: Column, n: int, descending: bool = False,

@@ -364,18 +364,18 @@ def _assign(value: str, centres: list[float]):
     return idx
 
 
-def kmeans_1d(points: DataFrame, value: str, k: int, tol: float = 1e-12):
-    """Lloyd iterations on Spark from a binned optimal seed until the centres settle; returns them sorted."""
+def kmeans_1d(points: DataFrame, value: str, k: int) -> list[float]:
+    """Sorted centres from a binned optimal seed, moved to their rows' means until no row changes its cluster."""
     centres = _binned_seed(points, value, k)
+    before = None
     while centres:
-        agg = (points.withColumn("_c", _assign(value, centres)).groupBy("_c")
-               .agg(F.avg(value).alias("m")).collect())
-        means = dict((r["_c"], r["m"]) for r in agg)
-        new = sorted(means.get(i, centres[i]) for i in range(len(centres)))
-        moved = max(abs(a - b) for a, b in zip(new, centres))
-        centres = new
-        if moved <= tol * max(1.0, max(abs(c) for c in centres)):
+        own = _assign(value, centres)
+        moved = F.lit(True) if before is None else own != _assign(value, before)
+        found = points.groupBy(own.alias("_c")).agg(F.avg(value).alias("mean"), F.count_if(moved).alias("moves")).collect()
+        if not sum(r["moves"] for r in found):
             break
+        means = {r["_c"]: r["mean"] for r in found}
+        before, centres = centres, sorted(means.get(i, c) for i, c in enumerate(centres))
     return centres
 
 

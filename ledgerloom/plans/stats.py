@@ -220,9 +220,10 @@ FROM b GROUP BY channel, bin, lo, w
 def kernel_density(values: DataFrame, by: str, value: str = "x", points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel density per group on a shared grid, Scott's bandwidth.
 
-    Each value contributes to the fixed grid of ``points`` positions; the
-    per-(group, grid point) sums are combined map-side, so shuffled data
-    is one partial sum per grid point per task.
+    Equal values are counted first, and each distinct one contributes to the
+    fixed grid of ``points`` positions with its count; the per-(group, grid
+    point) sums are combined map-side, so shuffled data is one partial sum
+    per grid point per task.
     """
     lo, hi = _bounds(values, value)
     if lo is None:
@@ -232,11 +233,12 @@ def kernel_density(values: DataFrame, by: str, value: str = "x", points: int = D
             .where((F.col("_n") >= 2) & (F.col("_s") > 0))
             .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
     step = (hi - lo) / F.lit(points - 1)
-    j = values.join(F.broadcast(band), by).withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    counts = values.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count("*").alias("_c"))
+    j = counts.join(F.broadcast(band), by).withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     g = lo + F.col("grid_index") * step
     u = (g - F.col(value)) / F.col("_h")
     phi = F.exp(-0.5 * u * u) / F.lit(math.sqrt(2 * math.pi))
-    summed = j.groupBy(by, "grid_index", "_n", "_h").agg(F.sum(phi).alias("_k"))
+    summed = j.groupBy(by, "grid_index", "_n", "_h").agg(F.sum(F.col("_c") * phi).alias("_k"))
     return summed.select(by, F.col("grid_index").cast("int"), (lo + F.col("grid_index") * step).alias("x"),
                          (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("density"))
 

@@ -177,6 +177,10 @@ def _pager_batches(pager_class: str):
     return run
 
 
+# Result pages listed at once.
+PAGE_BLOCK = 10_000
+
+
 def pagination_urls(pages: DataFrame, pager_class: str = PAGER_CLASS) -> DataFrame:
     """URLs of result pages 2..N derived from each page's last pager link."""
     links = pages.select("page_id", "html").mapInPandas(_pager_batches(pager_class), "page_id bigint, href string")
@@ -185,8 +189,10 @@ def pagination_urls(pages: DataFrame, pager_class: str = PAGER_CLASS) -> DataFra
     digits = F.regexp_extract(after, r"^(\d+)", 1)
     n = F.when((F.instr("href", "=") > 0) & (digits != ""), digits.try_cast("int"))
     with_n = links.select("page_id", base.alias("_base"), n.alias("_n")).where(F.col("_n") >= 2)
-    return with_n.select("page_id", F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("page_number"),
-                         "_base").select(
+    # In blocks, so that a link with a huge number makes no huge array.
+    blocks = with_n.select("page_id", "_base", "_n", F.explode(F.sequence(F.lit(2), F.col("_n"), F.lit(PAGE_BLOCK))).alias("_first"))
+    last = F.when(F.col("_n") - F.col("_first") < PAGE_BLOCK, F.col("_n")).otherwise(F.col("_first") + (PAGE_BLOCK - 1))
+    return blocks.select("page_id", F.explode(F.sequence("_first", last)).alias("page_number"), "_base").select(
         "page_id", F.col("page_number").cast("int"),
         F.concat(F.col("_base"), F.lit("="), F.col("page_number").cast("string")).alias("page_url"))
 

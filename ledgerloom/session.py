@@ -67,18 +67,6 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_base(spark).rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint directory, or ``fallback`` when unset."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        current = fallback
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
-    return current
-
-
 def reuse(df):
     """Materialise a DataFrame that several actions will read, cutting its lineage.
 

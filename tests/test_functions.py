@@ -1,4 +1,3 @@
-import hashlib
 import uuid
 
 from pyspark.sql import functions as F
@@ -8,23 +7,25 @@ from ledgerloom.functions.text import fold_key, recode_country
 from ledgerloom.functions.timefn import months_between_boundaries, units_between_boundaries
 
 
-def _py_hash(v, secret):
-    v = "null" if v in (None, "") else v
-    import re
-    if re.fullmatch(r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}", v):
-        local, rest = v.split("@", 1)
-        return hashlib.sha256((local + secret).encode()).hexdigest() + "@" + rest
-    return hashlib.sha256((v + secret).encode()).hexdigest()
-
-
-def test_keyed_hash_matches_definition(spark):
-    # Made-up values for the test, including invalid and non-ASCII addresses.
-    values = ["ann@example.com", "ANN@Example.COM", " ann@example.com", "no-at-sign", "", None,
-              "null", "zoë@exämple.com", "a@b.c", "x@y.io\n", "first.last+tag@mail.example.org"]
-    df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = [r[0] for r in df.select(keyed_hash("v", "test-key")).collect()]
-    assert got == [_py_hash(v, "test-key") for v in values]
-    assert got[0] == "926e066e11c86556865ce556dfe2e988595c38317fd3f982f2afc56dab6473d0@example.com"
+# Made-up values, invalid and non-ASCII addresses among them, and their masks under the key 'test-key'.
+MASKED = [
+    ("ann@example.com", "926e066e11c86556865ce556dfe2e988595c38317fd3f982f2afc56dab6473d0@example.com"),
+    ("ANN@Example.COM", "a861cbae3216d18d8985a81434695a4e10a35f742b3bda6c8ebe14d13031ca1b@Example.COM"),
+    (" ann@example.com", "ed4f58c1e30d5d85aa47308cc4e1d343dd402c6e8f01e4d6d602f1c58bc14f14"),
+    ("no-at-sign", "f89be4194ca1f6b6740d75561901828545de00e543e6f3691e89c7dad5c71320"),
+    ("", "53a237970a951356e227d0385ef15f002fb4e658b742e5c799f48b799b08fadc"),
+    (None, "53a237970a951356e227d0385ef15f002fb4e658b742e5c799f48b799b08fadc"),
+    ("null", "53a237970a951356e227d0385ef15f002fb4e658b742e5c799f48b799b08fadc"),
+    ("zoë@exämple.com", "a4097dc9ff48cf728fb8dbe29e9fa72459cd1bdf7a7c4a06ddaf353f0a6ffede"),
+    ("a@b.c", "bdfea20d09277ee90e4d98634bdab78a374e2727e8b45a89eac43485a39398b0"),
+    ("x@y.io\n", "eebee4db55f0afa9adfbb5ffe01a722717dbe34bb3115067d2a7ce2ea97df855"),
+    ("first.last+tag@mail.example.org", "7d9d2387f81c633bd8d6834a05f7cef59fc9c6dd7bc38cf640beb4cafaee3495@mail.example.org"),
+]
+
+
+def test_keyed_hash_gives_known_masks(spark):
+    df = spark.createDataFrame([(v,) for v, _ in MASKED], "v string")
+    assert [r[0] for r in df.select(keyed_hash("v", "test-key")).collect()] == [mask for _, mask in MASKED]
 
 
 def test_uuid5_matches_python(spark):

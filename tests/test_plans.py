@@ -42,3 +42,12 @@ def test_ordered_jobs_use_range_buckets(spark, small, module, job):
     df = getattr(importlib.import_module(module), job)(spark, small)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" in plan
+
+
+def test_left_joins_on_sparse_keys_read_the_left_table_once(spark, workdir):
+    from ledgerloom.operators.relational import left_join_nonnull
+    spark.createDataFrame([(i, i % 3 or None) for i in range(30)], "id int, k int").write.parquet(f"{workdir}/left")
+    right = spark.createDataFrame([(1, "one"), (0, "none")], "rk int, name string")
+    joined = left_join_nonnull(spark.read.parquet(f"{workdir}/left"), right, "k", "rk")
+    assert _plan(joined).count("Scan parquet") == 2  # once in the tree, once in its details
+    assert sorted((r.id, r.k, r.name) for r in joined.collect()) == [(i, i % 3 or None, "one" if i % 3 == 1 else None) for i in range(30)]
