@@ -57,6 +57,6 @@ def test_enrichment_is_incremental(spark, small, workdir):
 
 
 def test_huge_page_numbers_are_listed_in_blocks(spark):
-    pages = spark.createDataFrame([(1, "<a class='pager' href='/list?page=25003'>last</a>"), (2, "<a class='pager' href='/list?page=2'>last</a>")], "page_id long, html string")
+    pages = spark.createDataFrame([(1, "<ul class='pager'><li><a href='/list?page=25003'>last</a></li></ul>"), (2, "<ul class='pager'><li><a href='/list?page=2'>last</a></li></ul>")], "page_id long, html string")
     found = pagination_urls(pages, "pager").groupBy("page_id").agg(F.count("*").alias("n"), F.count_distinct("page_number").alias("d"), F.max("page_number").alias("last")).collect()
     assert sorted(map(tuple, found)) == [(1, 25002, 25002, 25003), (2, 1, 1, 2)]
