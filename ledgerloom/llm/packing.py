@@ -11,7 +11,7 @@ length and places them.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -188,32 +188,45 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, effort: int
     return best, bound
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that the token ids of only a few documents are held at once."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
+def document_ids(texts: Iterable[str | None], tokenizer: str) -> Iterator[np.ndarray]:
+    """Token ids and the end-of-document id of each text; a text that follows itself, as copies in a mix do, is encoded once."""
+    last, ids = None, np.array([END_OF_DOCUMENT], "<u4")
+    for text in texts:
+        if text != last:
+            last, ids = text, np.append(encode(text, tokenizer, added=True), END_OF_DOCUMENT).astype("<u4")
+        yield ids
+
+
 def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, capacity: int, with_ids: bool = False) -> DataFrame:
     """``id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of every document's pieces, and ``ids`` if asked for.
 
     A document is its token ids and the end-of-document id. A longer one than
-    ``capacity`` is cut so that only its first piece may be shorter.
+    ``capacity`` is cut so that only its first piece may be shorter. ``ids``
+    are little-endian numbers of four bytes each.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, found, tokens = [], [], []
-            for i, text in enumerate(batch.column(1)):
-                ids = np.append(encode(text.as_py(), tokenizer, added=True), END_OF_DOCUMENT).astype("<u4")
+        for batch in slices(batches):
+            row, found = [], []
+            for i, ids in enumerate(document_ids(batch.column(1).to_pylist(), tokenizer)):
                 first = (len(ids) - 1) % capacity + 1
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0
+                    raw = ids[start:end].tobytes()
                     row.append(i)
-                    found.append((piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
-                    tokens.append(ids[start:end])
-            columns = [pa.array(c, k) for c, k in zip(list(zip(*found)) or [[]] * 4, (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
-            if with_ids:
-                ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, "<u4"), *tokens]).astype(np.int32))))
+                    found.append((piece, start, end - start, zlib.crc32(raw), *[raw] * with_ids))
+            columns = [pa.array(c, k) for c, k in zip(zip(*found), types)]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), *columns], names)
 
     names = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
-    return docs.select(id_col, text_col).mapInArrow(run, schema + ", ids array<int>" * with_ids)
+    return docs.select(id_col, text_col).mapInArrow(run, schema + ", ids binary" * with_ids)
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY,
@@ -225,7 +238,6 @@ def pack(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id",
     less than. ``effort`` and ``steps`` limit the search for a better packing than
     best-fit; with None for both it ends only with the best.
 
-
     A NULL or empty text is just the end-of-document id. Rows that repeat an
     id are packed each on their own. An empty table gives no rows.
     """
@@ -245,27 +257,45 @@ def pack(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id",
     places = cut.sparkSession.sparkContext.broadcast({n: np.array(s, np.int64).T for n, s in slots.items()})
 
     # The rank of a piece among those of its length: its rank in a shard plus the pieces in earlier shards.
+    # That sum comes as a row of its own ahead of the shard's pieces, so they are shuffled and sorted once, and none is held back.
     shards = int(cut.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sharded = cut.withColumn("shard", F.pmod(F.xxhash64("id", "piece"), F.lit(shards)))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     before = sharded.groupBy("length", "shard").count().select("length", "shard", F.coalesce(earlier, F.lit(0)).alias("before"))
-    own = F.row_number().over(Window.partitionBy("length", "shard").orderBy("id", "piece", "ids_crc32")) - 1
-    copy = F.row_number().over(Window.partitionBy("length", "shard", "id", "piece", "ids_crc32").orderBy("start")) - 1
-    ranked = sharded.withColumns({"own": own, "copy": copy}).join(before, ["length", "shard"]).select(*cut.columns, "copy", (F.col("own") + F.col("before")).alias("rank"))
+    ordered = sharded.unionByName(before, allowMissingColumns=True).repartition("length", "shard").sortWithinPartitions(
+        "length", "shard", F.col("before").isNull(), "id", "piece", "ids_crc32", "start")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, rank = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("length", "rank"))
-            at = np.empty((2, len(rank)), np.int64)
+        rank, copy, last = 0, 0, None
+        for batch in slices(batches):
+            found = []
+            for others, *piece in zip(*(batch.column(c).to_pylist() for c in ("before", "id", "piece", "ids_crc32"))):
+                if others is not None:
+                    rank, last = others, None
+                    continue
+                copy = copy + 1 if piece == last else 0
+                found.append((rank, copy))
+                rank, last = rank + 1, piece
+            if not found:
+                continue
+            batch = batch.filter(batch.column("before").is_null())
+            ranks, copies = np.array(found, np.int64).T
+            lengths = batch.column("length").to_numpy()
+            at = np.empty((2, len(ranks)), np.int64)
             for n in np.unique(lengths):
                 here = lengths == n
                 first, base, offset = places.value[int(n)]
-                slot = np.searchsorted(first, rank[here], side="right") - 1
-                at[:, here] = base[slot] + rank[here] - first[slot], offset[slot]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(at[0]), pa.array(at[1])], [*batch.schema.names[:-1], "sequence_id", "offset"])
+                slot = np.searchsorted(first, ranks[here], side="right") - 1
+                at[:, here] = base[slot] + ranks[here] - first[slot], offset[slot]
+            columns = [batch.column(c) for c in names[:5]]
+            if with_ids:
+                ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<i4")
+                columns.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(ids)))
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(copies, pa.int32()), *map(pa.array, at)], names)
 
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ranked.schema if f.name != "rank")
-    return ranked.mapInArrow(place, f"{fields}, sequence_id long, offset long").withColumn("least_sequences", F.lit(bound).cast("long"))
+    names = [*cut.columns, "copy", "sequence_id", "offset"]
+    fields = ", ".join(f"{f.name} {'array<int>' if f.name == 'ids' else f.dataType.simpleString()}" for f in cut.schema)
+    return ordered.mapInArrow(place, f"{fields}, copy int, sequence_id long, offset long").withColumn("least_sequences", F.lit(bound).cast("long"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

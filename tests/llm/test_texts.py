@@ -149,6 +149,21 @@ def test_packed_pieces_rebuild_every_document(spark):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_copies_in_a_row_are_encoded_once(monkeypatch):
+    encoded = []
+    monkeypatch.setattr(packing, "encode", lambda text, *_, **__: encoded.append(text) or np.arange(len(text or "")))
+    ids = [i.tolist() for i in packing.document_ids([None, "ab", "ab", "", None, "abc", "ab"], "")]
+    assert ids == [[0], [0, 1, 0], [0, 1, 0], [0], [0], [0, 1, 2, 0], [0, 1, 0]]
+    assert encoded == ["ab", "", None, "abc", "ab"]
+
+
+def test_token_ids_are_sorted_once_and_never_held_in_windows(spark):
+    plan = packing.pack(spark.createDataFrame(ROWS, DOCS), with_ids=True)._jdf.queryExecution().executedPlan().toString()
+    with_ids = [line for line in plan.splitlines() if "ids#" in line]
+    assert sum(" Sort [" in line for line in plan.splitlines()) == 2 and plan.count("Window [") == 1
+    assert with_ids and not any("Window" in line or "Join" in line for line in with_ids)
+
+
 def test_tokens_are_those_of_the_whole_tokenizer():
     whole = Tokenizer.from_file(default_tokenizer())
     for text in ("a  b\n\n c\t\t d", "it's café 漢字 🎉   x\x1cy  ", "   ", "x" * 3000 + " y"):
